@@ -38,7 +38,8 @@ class FacetSpec:
     label_expr: str
 
 
-def _typed_pair(df: DataFrame, spec: FacetSpec) -> Column:
+def pair_struct(df: DataFrame, spec: FacetSpec) -> Column:
+    """Struct of one row's facet pair: text value and label plus typed sort keys."""
     value = F.col(spec.column)
     label = F.expr(spec.label_expr)
     probe = df.select(value.alias("v"), label.alias("l")).schema
@@ -68,7 +69,7 @@ def facet_pairs(df: DataFrame, specs: Sequence[FacetSpec]) -> DataFrame:
     specs = list({s.key: s for s in specs}.values())
     if not specs:
         raise ValueError("no facets to compute")
-    structs = [_typed_pair(df, s) for s in specs]
+    structs = [pair_struct(df, s) for s in specs]
     exploded = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
     return exploded.where(F.col("value").isNotNull()).distinct()
 
