@@ -47,7 +47,7 @@ def facet_text(c: Column, dt: T.DataType) -> Column:
     null ``None``, as the portal expects; other types use Spark's cast.
     """
     if isinstance(dt, T.BooleanType):
-        text = F.when(c, F.lit("True")).otherwise(F.lit("False"))
+        text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dt, T.StringType):
         text = c
     else:
