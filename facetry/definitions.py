@@ -186,6 +186,35 @@ class Definitions:
         """Filters placed in a view, in placement order."""
         return [self.filter(f) for f in self.view(view_id).filter_ids() if self.has_filter(f)]
 
+    def placements(self) -> list[dict]:
+        """Every filter placed in a view, numbered as in the catalog.
+
+        ``view_filter_id`` runs densely over views in position order, then
+        group rank, then place in the group; ``view_filter_group_id`` over
+        views then group rank.  Unknown filter ids are numbered too, with
+        no definition attached.
+        """
+        out = []
+        filter_n = group_n = 0
+        for view in sorted(self.views, key=lambda v: (v.position, v.id)):
+            for group_rank, group in enumerate(view.groups, start=1):
+                group_n += 1
+                for place, filter_id in enumerate(group.filter_ids, start=1):
+                    filter_n += 1
+                    out.append(
+                        {
+                            "view_filter_id": filter_n,
+                            "view_filter_group_id": group_n,
+                            "view_id": view.id,
+                            "source": view.source,
+                            "filter_id": filter_id,
+                            "group_rank": group_rank,
+                            "rank": place,
+                            "definition": self.filter(filter_id) if self.has_filter(filter_id) else None,
+                        }
+                    )
+        return out
+
     def overrides_for(self, view_id: str) -> dict[str, ColumnOverride]:
         return {o.column_name: o for o in self.overrides if o.view_id == view_id}
 
