@@ -22,7 +22,8 @@ from facetry.definitions import FilterDef
 from facetry.functions.locations import candidate_bins, parse_location, ucsc_bin
 from facetry.functions.values import read_as, read_number
 
-NOTHING = F.lit(False)
+def _nothing() -> Column:
+    return F.lit(False)
 
 
 def _distinct(values: Sequence) -> list:
@@ -55,7 +56,7 @@ def any_of(column: Column, values: Sequence[str], dtype: T.DataType = T.StringTy
     """
     values = _distinct([v for v in values if v is not None])
     if not values:
-        return NOTHING
+        return _nothing()
     if isinstance(dtype, T.StringType):
         return column.isin(values)
     return column.isin([read_as(F.lit(v), dtype) for v in values])
@@ -143,7 +144,7 @@ def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str
     values = list(values)
     if flt.type == "location":
         if not values:
-            return NOTHING
+            return _nothing()
         parsed = parse_location_value(spark, flt, values[0])
         if parsed is None:
             raise ValueError(f"location {values[0]!r} does not parse")
@@ -153,9 +154,9 @@ def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str
     column = F.col(flt.target_column)
     dtype = df.schema[flt.target_column].dataType
     if not values:
-        return NOTHING
+        return _nothing()
     if flt.type == "select" and flt.match == "prefix":
-        cond = NOTHING
+        cond = _nothing()
         for v in _distinct(values):
             cond = cond | prefix(column, v)
         return cond
@@ -163,7 +164,7 @@ def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str
         return any_of(column, values, dtype)
     if flt.type == "list_contains":
         element = dtype.elementType if isinstance(dtype, T.ArrayType) else T.LongType()
-        cond = NOTHING
+        cond = _nothing()
         for v in _distinct(values):
             cond = cond | list_contains(column, v, element)
         return cond
