@@ -10,7 +10,7 @@ from facetry.jobs.common import definitions, table
 from facetry.operators.checks import check_key, missing_parent_counts
 from facetry.operators.derive import allowlist_semi_join as _semi_join
 from facetry.plans.release import build_release as _build_release
-from facetry.plans.transform import transform_dataset, write_dataset
+from facetry.plans.transform import transform_all, transform_dataset, write_dataset, write_datasets
 from facetry.sources.tables import publish_tables as _publish
 from facetry.workspace import new_work_dir
 
@@ -160,11 +160,8 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dataset, register each under its name, report the tables."""
     defs = definitions(spark, folder)
     work = new_work_dir(spark, "published")
-    paths = {}
-    for d in defs.ordered_datasets():
-        path = f"{work}/{d.name}"
-        write_dataset(spark, defs, d.name, transform_dataset(spark, defs, d.name), path)
-        paths[d.name] = path
+    write_datasets(spark, defs, transform_all(spark, defs), work)
+    paths = {d.name: f"{work}/{d.name}" for d in defs.ordered_datasets()}
     database = "facetry_" + work.rsplit("-", 1)[-1]
     return _publish(spark, paths, database=database)
 

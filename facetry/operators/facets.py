@@ -74,6 +74,22 @@ def facet_pairs(df: DataFrame, specs: Sequence[FacetSpec]) -> DataFrame:
     return exploded.where(F.col("value").isNotNull()).distinct()
 
 
+def facet_pair_counts(df: DataFrame, specs: Sequence[FacetSpec]) -> DataFrame:
+    """Rows behind each facet pair of every facet in ``specs``, from one scan.
+
+    Like :func:`facet_pairs` but counting rows per pair (``row_count``);
+    the count is partially aggregated in each task before the shuffle, so
+    a value held by a third of all rows costs no more than any other.
+    """
+    specs = list({s.key: s for s in specs}.values())
+    if not specs:
+        raise ValueError("no facets to count")
+    structs = [pair_struct(df, s) for s in specs]
+    exploded = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    keys = ["facet", *PAIR_FIELDS]
+    return exploded.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def rank_facets(pairs: DataFrame) -> DataFrame:
     """Add ``rank``: label ascending in its own type, null labels last, ties
     broken by value ascending in its own type.

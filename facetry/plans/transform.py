@@ -9,6 +9,8 @@ with no shuffle unless the allowlist is too large to broadcast.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from facetry.definitions import Definitions
@@ -74,3 +76,20 @@ def write_dataset(
     """Write a transformed dataset as zstd Parquet and return it read back."""
     write_parquet_zstd(df, path, mode=mode, cluster_by=location_cluster_columns(defs, name, df.columns))
     return spark.read.parquet(path)
+
+
+def write_datasets(
+    spark: SparkSession, defs: Definitions, datasets: dict[str, DataFrame], folder: str, mode: str = "errorifexists"
+) -> dict[str, DataFrame]:
+    """Write several transformed datasets to ``<folder>/<name>`` at once.
+
+    The writes are independent Spark jobs submitted together, so a small
+    dataset does not leave the rest of the cluster idle while it is written.
+    Returns the datasets read back from their files, by name.
+    """
+    def write(name: str) -> DataFrame:
+        return write_dataset(spark, defs, name, datasets[name], f"{folder}/{name}", mode)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        done = {name: pool.submit(write, name) for name in datasets}
+        return {name: f.result() for name, f in done.items()}

@@ -17,18 +17,28 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder for checkpoints and work tables.
 
-    The setting is read from the session; only when it is unset is a new
-    folder made and registered, which is meant for local sessions.
+    It is ``spark.checkpoint.dir`` when the session sets it, else the
+    checkpoint folder already given to the SparkContext.  Only when neither
+    exists is a new local folder made and registered, which is meant for
+    local sessions.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    root = tempfile.mkdtemp(prefix="facetry-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="facetry-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
+    shared_root(spark)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
