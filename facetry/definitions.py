@@ -47,10 +47,6 @@ class QueryColumns:
     strand: str | None = None
     bin: str | None = None
 
-    def named(self) -> dict[str, str]:
-        """Roles that are set, in key order."""
-        return {r: getattr(self, r) for r in QUERY_COLUMN_ROLES if getattr(self, r) is not None}
-
 
 @dataclass(frozen=True)
 class FilterDef:

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from facetry.definitions import CATALOG_TABLES, FILTER_TYPES
 
-VIOLATION_SCHEMA = "rule string, view_id string, subject string"
-
 
 def _key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
