@@ -59,6 +59,33 @@ SELECT * FROM (
 ) WHERE rank BETWEEN 101 AND 150
 """
 
+# Rows 26-50 of allowlisted bla genes on contig_1 up to 5,500,000 by
+# region_start, with their links rendered.
+GENOTYPE_VIEW_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY region_start ASC NULLS LAST, id ASC) AS INTEGER) AS rank,
+         id, assembly_ID,
+         replace('https://sequences.example.org/view/{}', '{}', assembly_ID) AS assembly_url,
+         gene_symbol, region_start,
+         CASE WHEN strpos(ev, '|') > 0 THEN substr(ev, 1, strpos(ev, '|') - 1) ELSE ev END AS evidence_text,
+         CASE WHEN strpos(ev, '|') > 0 THEN substr(ev, strpos(ev, '|') + 1) END AS evidence_url,
+         CASE WHEN strpos(al, '|') > 0 THEN substr(al, strpos(al, '|') + 1) END AS annotation_url
+  FROM (
+    SELECT *, concat_ws('|', evidence_accession, evidence_link) AS ev,
+           'Annotation|https://files.example.org/genomes/' ||
+           CASE WHEN assembly_ID IS NULL THEN ''
+                WHEN starts_with(assembly_ID, 'ERZ')
+                THEN concat_ws('/', substr(assembly_ID, 1, 3), substr(assembly_ID, 4, 3), substr(assembly_ID, 7, 3), assembly_ID)
+                ELSE concat_ws('/', substr(assembly_ID, 1, 3), substr(assembly_ID, 5, 3), substr(assembly_ID, 8, 3), assembly_ID)
+           END AS al
+    FROM genotype
+    WHERE BioSample_ID IN (SELECT biosample_id FROM biosample_allowlist)
+      AND starts_with(gene_symbol, 'bla')
+      AND region = 'contig_1' AND region_start <= 5500000 AND region_end >= 1
+  )
+) WHERE rank BETWEEN 26 AND 50
+"""
+
 
 def _column(defs, view_id: str, df: DataFrame, name: str):
     return {c.name: c for c in view_columns(defs, view_id, df.columns)}[name]

@@ -36,22 +36,26 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     Empty fields, quoted or not, read as null.  Malformed rows (wrong field
     count) make the job fail.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-    )
-    # Read the header only to learn the column names, then re-read with an
+    def reader(header: bool):
+        return (
+            spark.read.option("header", header)
+            .option("inferSchema", False)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("mode", "FAILFAST")
+            .option("enforceSchema", False)
+        )
+
+    # Read the first record as it is written (Spark would rename repeated
+    # or blank header names) to learn the column names, then read with an
     # explicit all-string schema so no inference pass runs over the data.
-    columns = reader.csv(path).columns
-    if len(set(columns)) != len(columns) or any(not c or not c.strip() for c in columns):
+    first = reader(False).csv(path).limit(1).collect()
+    columns = [c for c in first[0]] if first else []
+    if not columns or len(set(columns)) != len(columns) or any(c is None or not c.strip() for c in columns):
         raise ValueError(f"CSV header of {path!r} must hold distinct, non-blank names: {columns}")
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return reader.schema(schema).csv(path)
+    return reader(True).schema(schema).csv(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None, multi_line: bool = True) -> DataFrame:
