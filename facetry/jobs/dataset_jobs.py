@@ -90,6 +90,55 @@ FROM genes
 """
 
 
+def _release_counts_sql() -> str:
+    from facetry.jobs.catalog_jobs import (
+        FILTER_GROUP_TABLE_SQL,
+        VIEW_COLUMN_TABLE_SQL,
+        VIEW_FILTER_TABLE_SQL,
+        VIEW_TABLE_SQL,
+    )
+    from facetry.jobs.facet_jobs import ALL_VIEW_FACETS_SQL
+
+    counted = {
+        "phenotype": "SELECT * FROM phenotype",
+        "genotype": "SELECT * FROM genotype WHERE BioSample_ID IN (SELECT biosample_id FROM biosample_allowlist)",
+        "genes": "SELECT * FROM genes",
+        "view": VIEW_TABLE_SQL,
+        "view_filter_group": FILTER_GROUP_TABLE_SQL,
+        "view_filter": VIEW_FILTER_TABLE_SQL,
+        "view_filter_value": ALL_VIEW_FACETS_SQL,
+        "view_column": VIEW_COLUMN_TABLE_SQL,
+        "release": "SELECT 1",
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in counted.items()
+    )
+
+
+# Tables of a release with their row counts.
+RELEASE_TABLE_COUNTS_SQL = _release_counts_sql()
+
+# The datasets of a release with their row and column counts.
+PUBLISHED_TABLES_SQL = """
+WITH cols AS (
+  SELECT table_name, count(*) AS n FROM information_schema.columns GROUP BY table_name
+),
+derived AS (
+  SELECT name, len(create_columns) AS n FROM dataset_defs
+)
+SELECT t.table_name, t.row_count, CAST(c.n + d.n AS INTEGER) AS column_count
+FROM (
+  SELECT 'phenotype' AS table_name, (SELECT count(*) FROM phenotype) AS row_count
+  UNION ALL
+  SELECT 'genotype', (SELECT count(*) FROM genotype WHERE BioSample_ID IN (SELECT biosample_id FROM biosample_allowlist))
+  UNION ALL
+  SELECT 'genes', (SELECT count(*) FROM genes)
+) t
+JOIN cols c ON c.table_name = t.table_name
+JOIN derived d ON d.name = t.table_name
+"""
+
+
 def allowlist_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     """Phenotype rows whose biosample is on the curated allowlist."""
     return _semi_join(table(spark, folder, "phenotype"), table(spark, folder, "biosample_allowlist"), "BioSample_ID")
