@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,14 +89,15 @@ def test_written_parquet_is_zstd(spark, scratch):
 
 
 def test_registration_replaces_itself_but_never_a_managed_table(spark, scratch):
+    database = "facetry_sources_" + uuid.uuid4().hex[:8]
     path = write_parquet_zstd(spark.range(3), os.path.join(scratch, "t"))
-    register_table(spark, "numbers", path, database="facetry_sources_test")
-    register_table(spark, "numbers", path, database="facetry_sources_test")
-    assert spark.table("facetry_sources_test.numbers").count() == 3
-    spark.range(2).write.saveAsTable("facetry_sources_test.owned")
+    register_table(spark, "numbers", path, database=database)
+    register_table(spark, "numbers", path, database=database)
+    assert spark.table(f"{database}.numbers").count() == 3
+    spark.range(2).write.saveAsTable(f"{database}.owned")
     with pytest.raises(ValueError):
-        register_table(spark, "owned", path, database="facetry_sources_test")
-    assert spark.table("facetry_sources_test.owned").count() == 2
+        register_table(spark, "owned", path, database=database)
+    assert spark.table(f"{database}.owned").count() == 2
 
 
 def test_describe_columns_reads_schemas_only(spark):
