@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetry.workspace import join_path
 
@@ -145,6 +148,21 @@ class DefinitionFrames:
         return cls(**frames)
 
 
+def _collect_rows(frames: DefinitionFrames) -> dict[str, list[dict]]:
+    """Rows of the four definition tables as dicts, from one Spark job."""
+    tagged = None
+    for name in DEFINITION_TABLES:
+        df = getattr(frames, name)
+        part = df.select(
+            F.lit(name).alias("_table"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("_row")
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    out: dict[str, list[dict]] = {name: [] for name in DEFINITION_TABLES}
+    for r in tagged.collect():
+        out[r["_table"]].append(json.loads(r["_row"]))
+    return out
+
+
 @dataclass
 class Definitions:
     """Definitions as Python values, with the folder relative paths start from."""
@@ -223,39 +241,44 @@ class Definitions:
     # -- loading -----------------------------------------------------------
     @classmethod
     def from_frames(cls, frames: DefinitionFrames, base_dir: str = "") -> "Definitions":
-        """Bring the (small, bounded) definition tables to the driver."""
+        """Bring the (small, bounded) definition tables to the driver.
+
+        The four tables are collected in one job, each row as JSON text
+        tagged with its table.
+        """
+        tables = _collect_rows(frames)
         datasets = [
             DatasetDef(
                 name=r["name"],
                 position=r["position"],
                 path=r["path"],
-                filter=r["filter"],
-                filter_column=r["filter_column"],
+                filter=r.get("filter"),
+                filter_column=r.get("filter_column"),
                 create_columns=tuple(
-                    DerivedColumn(c["name"], c["command"]) for c in (r["create_columns"] or [])
+                    DerivedColumn(c["name"], c["command"]) for c in (r.get("create_columns") or [])
                 ),
             )
-            for r in frames.dataset_defs.collect()
+            for r in tables["dataset_defs"]
         ]
         filters = []
-        for r in frames.filter_defs.collect():
-            qc = r["query_columns"]
+        for r in tables["filter_defs"]:
+            qc = r.get("query_columns")
             filters.append(
                 FilterDef(
                     id=r["id"],
                     label=r["label"],
                     position=r["position"],
                     type=r["type"],
-                    match=r["match"],
-                    filter_labels=r["filter_labels"],
-                    min=r["min"],
-                    max=r["max"],
-                    query_columns=None if qc is None else QueryColumns(**qc.asDict()),
-                    regex=r["regex"],
+                    match=r.get("match"),
+                    filter_labels=r.get("filter_labels"),
+                    min=r.get("min"),
+                    max=r.get("max"),
+                    query_columns=None if qc is None else QueryColumns(**{k: qc.get(k) for k in QUERY_COLUMN_ROLES}),
+                    regex=r.get("regex"),
                 )
             )
         views = []
-        for r in frames.view_defs.collect():
+        for r in tables["view_defs"]:
             views.append(
                 ViewDef(
                     id=r["id"],
@@ -263,18 +286,19 @@ class Definitions:
                     url_name=r["url_name"],
                     name=r["name"],
                     source=r["source"],
-                    include_remaining_columns=bool(r["include_remaining_columns"]),
+                    include_remaining_columns=bool(r.get("include_remaining_columns")),
                     groups=tuple(
-                        GroupDef(g["group_id"], g["group_label"], tuple(g["filter_ids"] or ()))
-                        for g in (r["filters"] or [])
+                        GroupDef(g.get("group_id"), g.get("group_label"), tuple(g.get("filter_ids") or ()))
+                        for g in (r.get("filters") or [])
                     ),
                     columns=tuple(
-                        ViewColumnDef(c["name"], bool(c["enabled"]) if c["enabled"] is not None else True)
-                        for c in (r["columns"] or [])
+                        ViewColumnDef(c["name"], bool(c["enabled"]) if c.get("enabled") is not None else True)
+                        for c in (r.get("columns") or [])
                     ),
                 )
             )
-        overrides = [ColumnOverride(**r.asDict()) for r in frames.column_overrides.collect()]
+        override_fields = ("view_id", "column_name", "label", "sortable", "hidden", "type", "url", "delimiter")
+        overrides = [ColumnOverride(**{k: r.get(k) for k in override_fields}) for r in tables["column_overrides"]]
         return cls(datasets, filters, views, overrides, base_dir=base_dir, frames=frames)
 
     @classmethod
