@@ -101,7 +101,7 @@ def location(
     equal.  ``use_bins`` adds the binning-index prefilter: the bin of each
     row is computed from its coordinates (a supplied bin column may be
     missing or wrong) and must be among the request's candidate bins; rows
-    without a bin (reversed or null coordinates) are judged by coordinates
+    without a bin (reversed or null coordinates) are tested by coordinates
     alone, so the result equals the plain overlap test.
     """
     roles = flt.location_roles
