@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetry.llm import byte_bpe, chunk_dedup, line_rules, simhash, source_mix, token_shards, url_rules
+from facetry.llm import byte_bpe, chunk_dedup, line_rules, lm_score, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
 from facetry.workspace import join_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +82,23 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, learning from labels outside the held-out quarter of documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = rule_ensemble.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document reads like the ones labelled good than like the whole corpus."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+    return lm_score.score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_tree.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"))
