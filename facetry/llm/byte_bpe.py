@@ -30,7 +30,7 @@ from facetry.llm.word_cache import WordCache
 #: How a text splits into pieces before merging: the public byte-level BPE pattern.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
 _NO_RANK = np.int64(1) << 40
