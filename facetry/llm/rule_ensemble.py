@@ -85,8 +85,8 @@ def _paths(node, names: list[str], above: tuple[Condition, ...] = ()) -> list[tu
 def fit_rules(examples: DataFrame, label: str = "label", max_rows: int = MAX_TRAINING_ROWS, trees: int = TREES, depth: int = DEPTH, penalty: float = PENALTY) -> RuleModel:
     """Fit rules to ``examples``: statistics (all other columns but ``doc_id``) and a 0/1 label.
 
-    Rows without a label are ignored.  With fewer than two classes the model
-    has no rules and gives the smoothed share of label 1 to every document.
+    Rows without a label are ignored.  With fewer than two classes, or no
+    statistic that tells them apart, the model has no rules and gives the smoothed share of label 1 to every document.
     """
     names = [c for c in examples.columns if c not in ("doc_id", label)]
     sample = examples.filter(F.col(label).isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -97,6 +97,8 @@ def fit_rules(examples: DataFrame, label: str = "label", max_rows: int = MAX_TRA
         return RuleModel(base, ())
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7).fit(sample)
     rules = sorted({path for tree in forest.trees for path in _paths(tree._call_java("rootNode"), names)})
+    if not rules:
+        return RuleModel(base, ())
     fired = sample.select("label", array_to_vector(F.array(*[holds(r).cast("double") for r in rules])).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60).fit(written(fired, "fired-rules"))
     weights = lasso.coefficients.toArray().tolist()

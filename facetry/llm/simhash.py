@@ -165,9 +165,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
 def one_per_group(docs: DataFrame, key: str = "doc_id", **options: int) -> DataFrame:
     """Keep the document with the smallest key of each group of near-duplicates.
 
-    Returns the columns of ``docs``.  Of rows that share the smallest key, all
-    stay only if they differ in some column.
+    Returns the columns of ``docs``.  Rows that share the smallest key are one
+    document and all stay.
     """
     of = free_name(docs, "kept_key")
     kept = near_duplicates(docs, key, **options).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(of)).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept[of]), "left_semi").distinct()
+    return docs.join(kept, docs[key].eqNullSafe(kept[of]), "left_semi")
