@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.functions.values import facet_text, read_number, sort_keys
-from facetry.operators.ranking import WINDOW_GROUP_MAX_ROWS, rank_groups
+from facetry.operators.ranking import rank_in_groups
 
 # A facet longer than this is reported; it is never cut short.
 WARN_MAX = 60
@@ -91,14 +91,12 @@ def facet_pair_counts(df: DataFrame, specs: Sequence[FacetSpec]) -> DataFrame:
     return exploded.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def rank_facets(pairs: DataFrame, window_max_rows: int = WINDOW_GROUP_MAX_ROWS) -> DataFrame:
+def rank_facets(pairs: DataFrame) -> DataFrame:
     """Add ``rank``: label ascending in its own type, null labels last, ties
     broken by value ascending in its own type.
 
-    Ranking runs on the distinct pairs, never on dataset rows.  Facets up
-    to ``window_max_rows`` pairs are numbered by a window (one task per
-    facet); larger ones are numbered in slices across tasks (see
-    :mod:`facetry.operators.ranking`).
+    Ranking runs on the distinct pairs, never on dataset rows, in slices
+    across tasks (see :mod:`facetry.operators.ranking`).
     """
     order = [
         F.col("label_null").asc(),
@@ -109,7 +107,7 @@ def rank_facets(pairs: DataFrame, window_max_rows: int = WINDOW_GROUP_MAX_ROWS)
         F.col("vk_dbl").asc_nulls_last(),
         F.col("vk_str").asc_nulls_last(),
     ]
-    return rank_groups(pairs, "facet", order, "rank", window_max_rows)
+    return rank_in_groups(pairs, "facet", order)
 
 
 def facet_values(df: DataFrame, column: str, label_expr: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetry.definitions import FilterDef
-from facetry.functions.locations import candidate_bins, parse_location, ucsc_bin
+from facetry.functions.locations import candidate_bin_ranges, parse_location, ucsc_bin
 from facetry.functions.values import read_as, read_number
 
 def _nothing() -> Column:
@@ -72,7 +72,7 @@ def list_contains(column: Column, value: str | int, element_type: T.DataType = T
     return F.coalesce(F.array_contains(column, wanted), F.lit(False))
 
 
-def in_range(column: Column, dtype: T.DataType, low: float | None, high: float | None) -> Column:
+def in_range(column: Column, dtype: T.DataType, low: float | Column | None, high: float | Column | None) -> Column:
     """Inclusive numeric range; either bound may be omitted.
 
     Text cells count when they read as a decimal number; others fail.
@@ -80,9 +80,9 @@ def in_range(column: Column, dtype: T.DataType, low: float | None, high: float |
     number = read_number(column, dtype)
     cond = number.isNotNull()
     if low is not None:
-        cond = cond & (number >= F.lit(float(low)))
+        cond = cond & (number >= low)
     if high is not None:
-        cond = cond & (number <= F.lit(float(high)))
+        cond = cond & (number <= high)
     return cond
 
 
@@ -100,7 +100,7 @@ def location(
     With a strand, and a strand role in the filter, strands must also be
     equal.  ``use_bins`` adds the binning-index prefilter: the bin of each
     row is computed from its coordinates (a supplied bin column may be
-    missing or wrong) and must be among the request's candidate bins; rows
+    missing or wrong) and must lie between the request's bins of its level; rows
     without a bin (reversed or null coordinates) are tested by coordinates
     alone, so the result equals the plain overlap test.
     """
@@ -111,8 +111,10 @@ def location(
         cond = cond & (F.col(roles.strand) == F.lit(strand))
     if use_bins:
         row_bin = ucsc_bin(s, e)
-        wanted = candidate_bins(F.lit(start), F.lit(end))
-        cond = cond & (row_bin.isNull() | F.array_contains(wanted, row_bin))
+        near = row_bin.isNull()
+        for first, last in candidate_bin_ranges(start, end):
+            near = near | row_bin.between(first, last)
+        cond = cond & near
     return cond
 
 
@@ -133,7 +135,7 @@ def parse_location_value(spark, flt: FilterDef, text: str) -> dict | None:
     return row.asDict()
 
 
-def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str] | None, use_bins: bool = True) -> Column:
+def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str] | None, use_bins: bool = False) -> Column:
     """Predicate of one filter of a portal request over a view's dataset.
 
     ``values`` are the request's texts for this filter; None means the
@@ -171,11 +173,10 @@ def request_predicate(spark, df: DataFrame, flt: FilterDef, values: Sequence[str
     if flt.type == "range":
         low = values[0] if len(values) > 0 else None
         high = values[1] if len(values) > 1 else None
-        return in_range(column, dtype, _number(low), _number(high))
+        return in_range(column, dtype, _bound(low), _bound(high))
     raise ValueError(f"unknown filter type {flt.type!r}")
 
 
-def _number(text) -> float | None:
-    if text is None or text == "":
-        return None
-    return float(text)
+def _bound(text: str | None) -> Column | None:
+    """A range bound from request text, read like cells are; None leaves the side open, other text matches nothing."""
+    return None if text is None else F.coalesce(read_number(F.lit(text)), F.lit(float("nan")))

@@ -21,8 +21,8 @@ def shared_root(spark: SparkSession) -> str:
 
     It is ``spark.checkpoint.dir`` when the session sets it, else the
     checkpoint folder already given to the SparkContext.  Only when neither
-    exists is a new local folder made and registered, which is meant for
-    local sessions.
+    exists is a new local folder made and registered; this needs a local
+    session, as the executors of a cluster would each write to their own disk.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
@@ -32,6 +32,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="facetry-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

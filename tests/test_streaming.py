@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from facetry.jobs.common import definitions, table
 from facetry.plans.facets import view_facets
 from facetry.plans.transform import transform_dataset
-from facetry.streaming.phenotype_stream import read_view_facets, stream_dataset_into_release, stream_view_facets
+from facetry.streaming.phenotype_stream import read_streamed_dataset, read_view_facets, stream_dataset_into_release, stream_view_facets
 from tests.conftest import rows_of
 
 
@@ -26,16 +26,16 @@ def test_stream_appends_each_row_once_across_restarts(spark, small, scratch):
     checkpoint = os.path.join(scratch, "checkpoint")
     _land(spark, small, landing, 0, 3)
     stream_dataset_into_release(spark, defs, "phenotype", landing, target, checkpoint, files_per_batch=1).awaitTermination()
-    first = spark.read.parquet(target).count()
+    first = read_streamed_dataset(spark, target).count()
     # Restart with the same checkpoint: nothing is read twice.
     stream_dataset_into_release(spark, defs, "phenotype", landing, target, checkpoint).awaitTermination()
-    assert spark.read.parquet(target).count() == first
+    assert read_streamed_dataset(spark, target).count() == first
     # New submissions arrive; a restarted query picks up only those.
     _land(spark, small, landing, 1, 3)
     _land(spark, small, landing, 2, 3)
     stream_dataset_into_release(spark, defs, "phenotype", landing, target, checkpoint, files_per_batch=2).awaitTermination()
     expected = transform_dataset(spark, defs, "phenotype")
-    assert rows_of(spark.read.parquet(target)) == rows_of(expected)
+    assert rows_of(read_streamed_dataset(spark, target)) == rows_of(expected)
 
 
 def test_streamed_facets_equal_batch_facets(spark, small, scratch):
@@ -52,3 +52,14 @@ def test_streamed_facets_equal_batch_facets(spark, small, scratch):
     view_ids = [r["view_filter_id"] for r in streamed.select("view_filter_id").distinct().collect()]
     assert rows_of(streamed) == rows_of(batch.where(F.col("view_filter_id").isin(view_ids)))
     assert spark.read.parquet(pairs).groupBy("facet", "value", "label").count().where("count > 1").count() == 0
+
+
+def test_streaming_onto_stored_rows_keeps_them(spark, small, scratch):
+    defs = definitions(spark, small)
+    landing, target, checkpoint = (os.path.join(scratch, n) for n in ("landing", "phenotype", "checkpoint"))
+    stored = transform_dataset(spark, defs, "phenotype")
+    stored.write.parquet(target)
+    table(spark, small, "phenotype").limit(10).write.parquet(landing)
+    for _ in range(2):
+        stream_dataset_into_release(spark, defs, "phenotype", landing, target, checkpoint).awaitTermination()
+        assert read_streamed_dataset(spark, target).count() == stored.count() + 10
