@@ -31,21 +31,25 @@ from facetry.llm.word_cache import WordCache
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 BLOCK_CHARS = 2_000_000
+BLOCK_ROWS = 500
+#: Words whose ids a task remembers at a time.
+KNOWN_WORDS = 400_000
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
 _NO_RANK = np.int64(1) << 40
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Ranks of a vocabulary with a base64 token and its rank on each line; ranks are the ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 class Merges:
-    """A vocabulary as arrays: which neighbours join, and the bytes of every id."""
+    """A vocabulary as arrays that say which neighbours join."""
 
     def __init__(self, vocabulary: bytes) -> None:
-        """``vocabulary`` has a base64 token and its rank on each line; ranks are the ids."""
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.ranks = read_ranks(vocabulary)
         self.size = max(self.ranks.values()) + 1
-        self.tokens = [b""] * self.size
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
         joins = sorted(
             (self.ranks[token[:i]] * self.size + self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items()
@@ -104,9 +108,18 @@ class Merges:
 
 
 @lru_cache(maxsize=2)
-def _loaded(vocabulary: bytes) -> tuple[Merges, WordCache]:
-    merges = Merges(vocabulary)
-    return merges, WordCache(merges.encode)
+def _encoder(vocabulary: bytes) -> WordCache:
+    return WordCache(Merges(vocabulary).encode, KNOWN_WORDS)
+
+
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: bytes) -> list[bytes]:
+    """The bytes of every id."""
+    ranks = read_ranks(vocabulary)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def cut_words(text: str) -> list[str | tuple[str]]:
@@ -124,9 +137,9 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _loaded(vocabulary)[1]
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
+        cache = _encoder(vocabulary)
+        for rows in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, len(b), BLOCK_ROWS)):
+            texts = [t or "" for t in rows.column(1).to_pylist()]
             sizes = np.cumsum([len(t) for t in texts])
             start = 0
             while start < len(texts):
@@ -134,7 +147,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", block_
                 stop = max(start + 1, int(np.searchsorted(sizes, done + block_chars, "right")))
                 ids, offsets = cache.texts(map(cut_words, texts[start:stop]))
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), lists], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column(0).slice(start, stop - start), lists], ["doc_id", "ids"])
                 start = stop
 
     chosen = docs.select(F.col(key).alias("doc_id"), "text")
@@ -145,7 +158,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """Add ``data``, the bytes that the ids of each row stand for.  Null ids give null."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _loaded(vocabulary)[0].tokens
+        tokens = _tokens(vocabulary)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
             data = [None if i.as_py() is None else b"".join(map(tokens.__getitem__, i.values.to_numpy())) for i in ids]

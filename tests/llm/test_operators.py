@@ -115,7 +115,8 @@ def test_byte_bpe_equals_the_public_encoder(merges, text):
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=merges.ranks, special_tokens={})
     ids, _ = WordCache(merges.encode).texts([byte_bpe.cut_words(text)])
     assert ids.tolist() == public.encode_ordinary(text)
-    assert b"".join(merges.tokens[i] for i in ids) == text.encode("utf-8", "replace")
+    tokens = {rank: token for token, rank in merges.ranks.items()}
+    assert b"".join(tokens[i] for i in ids) == text.encode("utf-8", "replace")
 
 
 @settings(max_examples=50, deadline=None)
