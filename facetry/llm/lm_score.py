@@ -1,111 +1,189 @@
 """Cross-entropy difference of documents under a target and a background model.
 
 Both models are interpolated word bigram models with the same smoothing and
-one shared vocabulary: lower-cased words, hashed to a fixed number of buckets,
-and pairs of neighbours hashed likewise.  All texts are counted.  The tables
-keep their size however large the corpus is, so they can be sent to every
-task; a larger corpus puts more rare words in each bucket, and ``word_bits``
-and ``pair_bits`` give it more.
+one shared vocabulary, all lower-cased words of the corpus.  Every word and
+every pair of neighbours is counted, by a 64-bit hash, over all texts.
+
+Texts are handled in blocks.  A block sends each of its distinct n-grams once
+to the task that adds up that share of all n-grams, and gets the sums back.  So
+the tables of counts grow with the corpus and stay spread over the cluster, and
+an n-gram that stands everywhere weighs no more than one entry a block.
 
 A document's score is the mean over its words of target loss minus background
-loss, in nats: below zero reads more like the target.
+loss, in nats: below zero reads more like the target.  A word is judged by
+counts that leave out its own occurrence, so that documents of the target have
+no head start over others that read alike.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS, PAIR_BITS = 20, 22
+from facetry.llm.columns import shuffle_parts, written
+
+#: A block ends with the text that brings it to so many words.
+BLOCK_WORDS = 1_000_000
+#: About so many entries of blocks are added up by one task at a time.
+PART_ENTRIES = 1_000_000
 #: Weight of the word model within the pair model, in counts.
 SMOOTHING = 10.0
-_MAX_KNOWN = 1_000_000
 
 
-class _Buckets(dict):
-    """Bucket of each word; emptied when large, which changes no result."""
+class _Block:
+    """Texts in a row, each word as its place in a list of distinct words; place 0 stands before every text."""
 
-    def __init__(self, bits: int) -> None:
-        self.mask = (1 << bits) - 1
+    def __init__(self) -> None:
+        self.known: dict[bytes, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
+        self.ids, self.wanted, self.texts, self.size = [], [], [], 0
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MAX_KNOWN:
-            self.clear()
-        self[word] = bucket = xxhash.xxh32_intdigest(word) & self.mask
-        return bucket
+    def add(self, key: object, text: str | None, wanted: bool) -> None:
+        words = [b"", *(text or "").lower().encode("utf-8", "replace").split()]
+        self.ids.append(key)
+        self.wanted.append(wanted)
+        self.texts.append(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words)))
+        self.size += len(words)
 
+    def row(self, schema: pa.Schema) -> pa.RecordBatch:
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, self.known), np.uint64, len(self.known)).view(np.int64)
+        sizes = np.array([len(t) - 1 for t in self.texts])
+        values = [uuid.uuid4().hex, self.ids, self.wanted, words, np.concatenate(self.texts).tobytes(), sizes.sum(), sizes[self.wanted].sum()]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
-def _hashed(text: str | None, buckets: _Buckets, pair_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text's words and of each word with the one before it (the first with itself)."""
-    words = (text or "").lower().encode("utf-8", "replace").split()
-    one = np.fromiter(map(buckets.__getitem__, words), np.int64, len(words))
-    before = np.concatenate([one[:1], one[:-1]])
-    return one, ((before * 0x9E3779B1 + one * 0x85EBCA6B) >> 7) & ((1 << pair_bits) - 1)
 
+def _pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbours (place before, place after), the pair each word ends, and hashes of all n-grams."""
+    at = np.flatnonzero(places)
+    pairs, pair_of_word = np.unique(places[at - 1].astype(np.int64) * len(words) + places[at], return_inverse=True)
+    before, after = np.divmod(pairs, len(words))
+    mixed = words[before] * np.uint64(0x9E3779B97F4A7C15) + words[after]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return before, after, pair_of_word, np.concatenate([words, mixed ^ (mixed >> np.uint64(32))])
 
-def count_ngrams(docs: DataFrame, word_bits: int = WORD_BITS, pair_bits: int = PAIR_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word bucket and each pair bucket occurs in all texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, total = _Buckets(word_bits), np.zeros((1 << word_bits) + (1 << pair_bits), np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                hashed = [_hashed(t.as_py(), buckets, pair_bits) for t in batch.column(0).slice(at, 1000)]
-                places = np.concatenate([x for one, two in hashed for x in (one, two + (1 << word_bits))])
-                total += np.bincount(places, minlength=len(total))
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 1 << 18):
-            part = seen[at : at + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros((1 << word_bits) + (1 << pair_bits), np.float32)
-    total[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return total[: 1 << word_bits], total[1 << word_bits :]
-
-
-def _losses(one: np.ndarray, two: np.ndarray, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
-    """Loss in nats of every word of a text."""
-    words, pairs, size = model
-    alone = (words[one] + 1.0) / (size + len(words))
-    before = np.concatenate([one[:1], one[:-1]])
-    # A bucket of pairs can hold pairs of other words: never more of them than the word before it has.
-    seen = np.minimum(pairs[two], words[before])
-    return -np.log((seen + SMOOTHING * alone) / (words[before] + SMOOTHING))
-
-
-def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", word_bits: int = WORD_BITS, pair_bits: int = PAIR_BITS) -> DataFrame:
-    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``difference`` of every row.
+def _by_part(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings n-grams of one part together, and where each part begins in it."""
+    part = hashes % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
-    The background is ``docs`` itself; ``target`` has texts of the wanted kind.
-    Losses are means per word.  A text without words has 0 for all of them, as
-    has every text's ``difference`` if the target is empty and the models
-    therefore know nothing apart.  Repeated rows all stay; other columns are
-    not returned.
-    """
-    models = [(*counts, float(counts[0].sum(dtype=np.float64))) for counts in (count_ngrams(x, word_bits, pair_bits) for x in (target, docs))]
-    if not models[0][2]:
-        models[0] = models[1]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = _Buckets(word_bits)
+def _read(words: object, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(words, np.int64).view(np.uint64), np.frombuffer(places, np.int32)
+
+
+def text_blocks(docs: DataFrame, target: Column, key: str, block_words: int) -> DataFrame:
+    """The corpus as one row per block of texts."""
+    chosen = docs.select(F.col(key).alias("doc_id"), "text", F.coalesce(target, F.lit(False)).alias("wanted"))
+    kind = chosen.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, schema = _Block(), None
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                one, two = _hashed(text.as_py(), buckets, pair_bits)
-                rows.append((len(one), *(float(_losses(one, two, m).mean()) if len(one) else 0.0 for m in shared.value)))
-            sizes, wanted, usual = (np.array(x) for x in zip(*rows)) if rows else (np.zeros(0),) * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(wanted), pa.array(usual), pa.array(wanted - usual)],
-                ["doc_id", "n_words", "target_loss", "background_loss", "difference"],
+            schema = schema or pa.schema(
+                [("block", pa.string()), ("ids", pa.list_(batch.schema.field(0).type)), ("wanted", pa.list_(pa.bool_())), ("words", pa.list_(pa.int64()))]
+                + [("places", pa.binary()), ("n_words", pa.int64()), ("n_wanted", pa.int64())]
             )
+            for doc_id, text, wanted in zip(*batch.columns):
+                block.add(doc_id.as_py(), text.as_py(), wanted.as_py())
+                if block.size >= block_words:
+                    yield block.row(schema)
+                    block = _Block()
+        if block.ids:
+            yield block.row(schema)
 
-    chosen = docs.select(F.col(key).alias("doc_id"), "text")
-    kind = chosen.schema["doc_id"].dataType.simpleString()
-    return chosen.mapInArrow(score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double")
+    return chosen.mapInArrow(
+        cut, f"block string, ids array<{kind}>, wanted array<boolean>, words array<bigint>, places binary, n_words bigint, n_wanted bigint"
+    )
+
+
+def count_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block and part: how often its n-grams stand in all texts (``usual``) and in those of the target (``wanted``)."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, flags, *content in zip(*batch.columns):
+                words, places = _read(content[0].values, content[1].as_py())
+                _, _, pair_of_word, hashes = _pairs(words, places)
+                wanted = np.asarray(flags.as_py(), bool)[np.cumsum(places == 0) - 1]
+                pairs, (order, bounds) = len(hashes) - len(words), _by_part(hashes, parts)
+                usual = np.concatenate([np.bincount(places, minlength=len(words)), np.bincount(pair_of_word, minlength=pairs)])
+                target = np.concatenate([np.bincount(places[wanted], minlength=len(words)), np.bincount(pair_of_word[wanted[places > 0]], minlength=pairs)])
+                held = np.flatnonzero(np.diff(bounds))
+                columns = [
+                    pa.array([x[bounds[p] : bounds[p + 1]].tobytes() for p in held], pa.binary())
+                    for x in (hashes[order], usual[order].astype(np.int32), target[order].astype(np.int32))
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array([block.as_py()] * len(held)), *columns], ["part", "block", "hashes", "usual", "wanted"])
+
+    def add_up(slices: pa.Table) -> pa.Table:
+        hashes, usual, wanted = (np.frombuffer(b"".join(slices[n].to_pylist()), t) for n, t in (("hashes", np.uint64), ("usual", np.int32), ("wanted", np.int32)))
+        _, which = np.unique(hashes, return_inverse=True)
+        ends = np.cumsum([len(h) // 8 for h in slices["hashes"].to_pylist()])
+        sums = [np.split(np.bincount(which, weights=x)[which].astype(np.float32), ends[:-1]) for x in (usual, wanted)]
+        return pa.table([slices["block"], slices["part"], *(pa.array([x.tobytes() for x in s], pa.binary()) for s in sums)], ["block", "part", "usual", "wanted"])
+
+    shares = blocks.select("block", "wanted", "words", "places").mapInArrow(share, "part int, block string, hashes binary, usual binary, wanted binary")
+    return shares.groupBy("part").applyInArrow(add_up, "block string, part int, usual binary, wanted binary")
+
+
+def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", block_words: int = BLOCK_WORDS, part_entries: int = PART_ENTRIES) -> DataFrame:
+    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``difference`` of every row.
+
+    ``target`` is a condition on ``docs`` that holds for texts of the wanted
+    kind; null counts as false.  The background is all of ``docs``.  Losses are
+    means per word.  A text without words has 0 for all of them, as has every
+    text's ``difference`` if no text of the target has words.  Repeated rows all
+    stay and all count; other columns are not returned.
+    """
+    blocks = written(text_blocks(docs, target, key, block_words), "text-blocks")
+    all_words, target_words = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_wanted"), F.lit(0))).first()
+    vocabulary = blocks.select(F.explode("words").alias("word")).distinct().count()
+    # A block has no more entries than words and pairs.
+    parts = max(shuffle_parts(docs), -(-2 * all_words // part_entries))
+
+    def losses(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, size: int, own: int) -> np.ndarray:
+        alone = (after - own + 1) / (size - own + vocabulary)
+        return -np.log((pairs - own + SMOOTHING * alone) / (before - own + SMOOTHING))
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        ids = block["ids"].combine_chunks().values
+        words, places = _read(block["words"].combine_chunks().values, block["places"][0].as_py())
+        before, after, pair_of_word, hashes = _pairs(words, places)
+        order, _ = _by_part(hashes, parts)
+        sums, counts = sums.sort_by("part"), {}
+        for name in ("usual", "wanted"):
+            counts[name] = np.empty(len(hashes))
+            counts[name][order] = np.frombuffer(b"".join(sums[name].to_pylist()), np.float32)
+
+        def of_pairs(name: str, size: int, own: int) -> np.ndarray:
+            single = counts[name][: len(words)]
+            return losses(counts[name][len(words) :], single[before], single[after], size, own)[pair_of_word]
+
+        text = (np.cumsum(places == 0) - 1)[places > 0]
+        usual = of_pairs("usual", all_words, 1)
+        wanted = usual
+        if target_words:
+            inside = np.asarray(block["wanted"][0].as_py(), bool)[text]
+            wanted = of_pairs("wanted", target_words, 0)
+            if inside.any():
+                # Pairs outside the target have no occurrence to leave out; their values are not used here.
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    wanted = np.where(inside, of_pairs("wanted", target_words, 1), wanted)
+        sizes = np.bincount(text, minlength=len(ids))
+        means = [np.bincount(text, weights=x, minlength=len(ids)) / np.maximum(sizes, 1) for x in (wanted, usual)]
+        return pa.table([ids, pa.array(sizes), *map(pa.array, means), pa.array(means[0] - means[1])], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    chosen = blocks.select("block", "ids", "wanted", "words", "places")
+    return chosen.groupBy("block").cogroup(count_ngrams(blocks, parts).groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from math import log
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from facetry.llm import byte_bpe, chunk_dedup, components, line_rules, queries, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
+from facetry.llm import byte_bpe, chunk_dedup, components, line_rules, lm_score, queries, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
 from facetry.llm.word_cache import WordCache
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
@@ -176,3 +177,41 @@ def test_rules_find_junk_on_held_out_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
     scored = rule_ensemble.score_quality(docs.drop("quality"), docs.filter("doc_id < 200"), trees=5).filter("doc_id >= 200").collect()
     assert sum(r.predicted == int(r.doc_id % 3 > 0) for r in scored) >= 95
+
+
+def _plain_losses(texts: dict[int, str], target: set[int]) -> dict[int, tuple[float, float]]:
+    """Target and background loss of each text, word by word from plain counters."""
+    split = {i: ["", *t.lower().split()] for i, t in texts.items()}
+    vocabulary = len({w for words in split.values() for w in words})
+    models = []
+    for members in (target, set(texts)):
+        one = Counter(w for i in members for w in split[i])
+        two = Counter(p for i in members for p in zip(split[i], split[i][1:]))
+        models.append((members, one, two, sum(len(split[i]) - 1 for i in members)))
+    out = {}
+    for i, words in split.items():
+        means = []
+        for members, one, two, size in models:
+            own, total = int(i in members), 0.0
+            for a, b in zip(words, words[1:]):
+                alone = (one[b] - own + 1) / (size - own + vocabulary)
+                total -= log((two[a, b] - own + lm_score.SMOOTHING * alone) / (one[a] - own + lm_score.SMOOTHING))
+            means.append(total / (len(words) - 1))
+        out[i] = tuple(means)
+    return out
+
+
+def test_language_model_losses_equal_plain_counts_however_texts_are_cut_up(spark):
+    rng = random.Random(12)
+    halves = WORDS[:90], WORDS[60:]
+    texts = {i: " ".join(rng.choices(halves[i % 2], k=rng.randint(1, 60))).title() for i in range(120)}
+    target = {i for i in texts if i % 4 == 0}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    expected = _plain_losses(texts, target)
+    for options in ({}, {"block_words": 100, "part_entries": 50}):
+        got = {r.doc_id: r for r in lm_score.score_documents(docs, docs.doc_id % 4 == 0, **options).collect()}
+        assert got.keys() == texts.keys()
+        for i, (wanted, usual) in expected.items():
+            assert (got[i].target_loss, got[i].background_loss) == pytest.approx((wanted, usual), rel=1e-9)
+    # Texts that are like the target but not in it score below the others.
+    assert max(got[i].difference for i in texts if i % 4 == 2 and got[i].n_words > 20) < min(got[i].difference for i in texts if i % 2 and got[i].n_words > 20)
