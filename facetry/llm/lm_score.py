@@ -24,7 +24,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetry.llm.columns import shuffle_parts, written
@@ -33,29 +34,37 @@ from facetry.llm.columns import shuffle_parts, written
 BLOCK_WORDS = 1_000_000
 #: About so many entries of blocks are added up by one task at a time.
 PART_ENTRIES = 1_000_000
+#: Bytes of an n-gram's hash that tell it from others of its part; parts hold equally many n-grams however large the corpus.
+HASH_BYTES = 6
 #: Weight of the word model within the pair model, in counts.
 SMOOTHING = 10.0
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes())
+
+
+def _unpacked(data: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, data)), kind)
+
+
 class _Block:
     """Texts in a row, each word as its place in a list of distinct words; place 0 stands before every text."""
 
     def __init__(self) -> None:
         self.known: dict[bytes, int] = defaultdict()
         self.known.default_factory = self.known.__len__
-        self.ids, self.wanted, self.texts, self.size = [], [], [], 0
+        self.ids, self.texts, self.size = [], [], 0
 
-    def add(self, key: object, text: str | None, wanted: bool) -> None:
+    def add(self, key: object, text: str | None) -> None:
         words = [b"", *(text or "").lower().encode("utf-8", "replace").split()]
         self.ids.append(key)
-        self.wanted.append(wanted)
         self.texts.append(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
     def row(self, schema: pa.Schema) -> pa.RecordBatch:
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, self.known), np.uint64, len(self.known)).view(np.int64)
-        sizes = np.array([len(t) - 1 for t in self.texts])
-        values = [uuid.uuid4().hex, self.ids, self.wanted, words, np.concatenate(self.texts).tobytes(), sizes.sum(), sizes[self.wanted].sum()]
+        values = [uuid.uuid4().hex, self.ids, [len(t) - 1 for t in self.texts], words, _packed(np.concatenate(self.texts))]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
 
@@ -76,33 +85,44 @@ def _by_part(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
 
-def _read(words: object, places: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.asarray(words, np.int64).view(np.uint64), np.frombuffer(places, np.int32)
+def _read(words: pa.Array, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(words, np.int64).view(np.uint64), _unpacked([places], np.int32)
+
 
+def _in_target(wanted: list[int] | None, places: np.ndarray) -> np.ndarray:
+    """For each place, whether its text is one of ``wanted``."""
+    text = np.cumsum(places == 0) - 1
+    flags = np.zeros(text[-1] + 1, bool)
+    flags[wanted or []] = True
+    return flags[text]
 
-def text_blocks(docs: DataFrame, target: Column, key: str, block_words: int) -> DataFrame:
-    """The corpus as one row per block of texts."""
-    chosen = docs.select(F.col(key).alias("doc_id"), "text", F.coalesce(target, F.lit(False)).alias("wanted"))
+
+def text_blocks(docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The corpus as one row per block of texts: their ``ids`` and ``sizes`` in words, distinct ``words`` and packed ``places``."""
+    chosen = docs.select(F.col(key).alias("doc_id"), "text")
     kind = chosen.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, schema = _Block(), None
         for batch in batches:
             schema = schema or pa.schema(
-                [("block", pa.string()), ("ids", pa.list_(batch.schema.field(0).type)), ("wanted", pa.list_(pa.bool_())), ("words", pa.list_(pa.int64()))]
-                + [("places", pa.binary()), ("n_words", pa.int64()), ("n_wanted", pa.int64())]
+                [("block", pa.string()), ("ids", pa.list_(batch.schema.field(0).type)), ("sizes", pa.list_(pa.int64()))]
+                + [("words", pa.list_(pa.int64())), ("places", pa.binary())]
             )
-            for doc_id, text, wanted in zip(*batch.columns):
-                block.add(doc_id.as_py(), text.as_py(), wanted.as_py())
+            for doc_id, text in zip(*batch.columns):
+                block.add(doc_id.as_py(), text.as_py())
                 if block.size >= block_words:
                     yield block.row(schema)
                     block = _Block()
         if block.ids:
             yield block.row(schema)
 
-    return chosen.mapInArrow(
-        cut, f"block string, ids array<{kind}>, wanted array<boolean>, words array<bigint>, places binary, n_words bigint, n_wanted bigint"
-    )
+    return chosen.mapInArrow(cut, f"block string, ids array<{kind}>, sizes array<bigint>, words array<bigint>, places binary")
+
+
+def vocabulary_size(blocks: DataFrame) -> int:
+    """Number of distinct words, to about one in a hundred; only the smoothing of both models depends on it."""
+    return blocks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word", 0.01)).first()[0]
 
 
 def count_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
@@ -110,43 +130,50 @@ def count_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, flags, *content in zip(*batch.columns):
-                words, places = _read(content[0].values, content[1].as_py())
+            for block, words, places, texts in zip(*batch.columns):
+                words, places = _read(words.values, places.as_py())
                 _, _, pair_of_word, hashes = _pairs(words, places)
-                wanted = np.asarray(flags.as_py(), bool)[np.cumsum(places == 0) - 1]
+                wanted = _in_target(texts.as_py(), places)
                 pairs, (order, bounds) = len(hashes) - len(words), _by_part(hashes, parts)
                 usual = np.concatenate([np.bincount(places, minlength=len(words)), np.bincount(pair_of_word, minlength=pairs)])
                 target = np.concatenate([np.bincount(places[wanted], minlength=len(words)), np.bincount(pair_of_word[wanted[places > 0]], minlength=pairs)])
                 held = np.flatnonzero(np.diff(bounds))
-                columns = [
-                    pa.array([x[bounds[p] : bounds[p + 1]].tobytes() for p in held], pa.binary())
-                    for x in (hashes[order], usual[order].astype(np.int32), target[order].astype(np.int32))
-                ]
+                rest = (hashes[order] // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                columns = [pa.array([rest[bounds[p] : bounds[p + 1]].tobytes() for p in held], pa.binary())]
+                columns += [pa.array([_packed(x[bounds[p] : bounds[p + 1]]) for p in held], pa.binary()) for x in (usual[order].astype(np.int32), target[order].astype(np.int32))]
                 yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array([block.as_py()] * len(held)), *columns], ["part", "block", "hashes", "usual", "wanted"])
 
     def add_up(slices: pa.Table) -> pa.Table:
-        hashes, usual, wanted = (np.frombuffer(b"".join(slices[n].to_pylist()), t) for n, t in (("hashes", np.uint64), ("usual", np.int32), ("wanted", np.int32)))
-        _, which = np.unique(hashes, return_inverse=True)
-        ends = np.cumsum([len(h) // 8 for h in slices["hashes"].to_pylist()])
-        sums = [np.split(np.bincount(which, weights=x)[which].astype(np.float32), ends[:-1]) for x in (usual, wanted)]
-        return pa.table([slices["block"], slices["part"], *(pa.array([x.tobytes() for x in s], pa.binary()) for s in sums)], ["block", "part", "usual", "wanted"])
-
-    shares = blocks.select("block", "wanted", "words", "places").mapInArrow(share, "part int, block string, hashes binary, usual binary, wanted binary")
+        rest = slices["hashes"].to_pylist()
+        hashes = np.zeros((sum(map(len, rest)) // HASH_BYTES, 8), np.uint8)
+        hashes[:, :HASH_BYTES] = np.frombuffer(b"".join(rest), np.uint8).reshape(-1, HASH_BYTES)
+        _, which = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
+        ends = np.cumsum([len(h) // HASH_BYTES for h in rest])
+        counts = (_unpacked(slices[n].to_pylist(), np.int32) for n in ("usual", "wanted"))
+        sums = [np.split(np.bincount(which, weights=x)[which].astype(np.float32), ends[:-1]) for x in counts]
+        return pa.table([slices["block"], slices["part"], *(pa.array(list(map(_packed, s)), pa.binary()) for s in sums)], ["block", "part", "usual", "wanted"])
+
+    shares = blocks.select("block", "words", "places", "wanted").mapInArrow(share, "part int, block string, hashes binary, usual binary, wanted binary")
     return shares.groupBy("part").applyInArrow(add_up, "block string, part int, usual binary, wanted binary")
 
 
-def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", block_words: int = BLOCK_WORDS, part_entries: int = PART_ENTRIES) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", block_words: int = BLOCK_WORDS, part_entries: int = PART_ENTRIES) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``difference`` of every row.
 
-    ``target`` is a condition on ``docs`` that holds for texts of the wanted
-    kind; null counts as false.  The background is all of ``docs``.  Losses are
-    means per word.  A text without words has 0 for all of them, as has every
+    ``target`` has the keys of the documents of the wanted kind.  The background
+    is all of ``docs``.  Losses are means per word.  A text without words has 0 for all of them, as has every
     text's ``difference`` if no text of the target has words.  Repeated rows all
     stay and all count; other columns are not returned.
     """
-    blocks = written(text_blocks(docs, target, key, block_words), "text-blocks")
-    all_words, target_words = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_wanted"), F.lit(0))).first()
-    vocabulary = blocks.select(F.explode("words").alias("word")).distinct().count()
+    blocks = written(text_blocks(docs, key, block_words), "text-blocks")
+    all_words = blocks.agg(F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    vocabulary = vocabulary_size(blocks)
+    # Only keys meet here, so that texts need not move.
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("ids", "sizes")).alias("text", "of")).select("block", "text", "of.ids", "of.sizes")
+    members = texts.join(target.select(F.col(key).alias("member")), F.col("ids") == F.col("member"), "left_semi")
+    members = written(members.groupBy(F.col("block").alias("of_block")).agg(F.collect_list("text").alias("wanted"), F.sum("sizes").alias("n_words")), "target-texts")
+    target_words = members.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    blocks = blocks.select("block", "ids", "words", "places").join(members.drop("n_words"), F.col("block") == F.col("of_block"), "left").drop("of_block")
     # A block has no more entries than words and pairs.
     parts = max(shuffle_parts(docs), -(-2 * all_words // part_entries))
 
@@ -162,7 +189,7 @@ def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", block_
         sums, counts = sums.sort_by("part"), {}
         for name in ("usual", "wanted"):
             counts[name] = np.empty(len(hashes))
-            counts[name][order] = np.frombuffer(b"".join(sums[name].to_pylist()), np.float32)
+            counts[name][order] = _unpacked(sums[name].to_pylist(), np.float32)
 
         def of_pairs(name: str, size: int, own: int) -> np.ndarray:
             single = counts[name][: len(words)]
@@ -172,7 +199,7 @@ def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", block_
         usual = of_pairs("usual", all_words, 1)
         wanted = usual
         if target_words:
-            inside = np.asarray(block["wanted"][0].as_py(), bool)[text]
+            inside = _in_target(block["wanted"][0].as_py(), places)[places > 0]
             wanted = of_pairs("wanted", target_words, 0)
             if inside.any():
                 # Pairs outside the target have no occurrence to leave out; their values are not used here.
@@ -183,7 +210,6 @@ def score_documents(docs: DataFrame, target: Column, key: str = "doc_id", block_
         return pa.table([ids, pa.array(sizes), *map(pa.array, means), pa.array(means[0] - means[1])], ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema[key].dataType.simpleString()
-    chosen = blocks.select("block", "ids", "wanted", "words", "places")
-    return chosen.groupBy("block").cogroup(count_ngrams(blocks, parts).groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(count_ngrams(blocks, parts).groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double"
     )

@@ -93,9 +93,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like the ones labelled good than like the whole corpus."""
-    good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = table(spark, folder, "documents").join(good, F.col("doc_id") == F.col("good_id"), "left")
-    return lm_score.score_documents(docs, F.col("good_id").isNotNull())
+    good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0")
+    return lm_score.score_documents(table(spark, folder, "documents"), good)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

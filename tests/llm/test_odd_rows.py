@@ -41,7 +41,7 @@ PER_ROW = {
     "source_mix": lambda d: source_mix.mix_order(d, source_mix.natural_weights(d)),
     "byte_bpe": lambda d: byte_bpe.decode_ids(byte_bpe.encode_texts(d, _vocabulary()), _vocabulary()),
     "token_shards": _shards,
-    "lm_score": lambda d: lm_score.score_documents(d, d.doc_id == 4),
+    "lm_score": lambda d: lm_score.score_documents(d, d.filter("doc_id = 4")),
     "rule_ensemble": lambda d: rule_ensemble.score_quality(d, d.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality").distinct(), trees=2),
 }
 

@@ -179,10 +179,9 @@ def test_rules_find_junk_on_held_out_documents(spark):
     assert sum(r.predicted == int(r.doc_id % 3 > 0) for r in scored) >= 95
 
 
-def _plain_losses(texts: dict[int, str], target: set[int]) -> dict[int, tuple[float, float]]:
+def _plain_losses(texts: dict[int, str], target: set[int], vocabulary: int) -> dict[int, tuple[float, float]]:
     """Target and background loss of each text, word by word from plain counters."""
     split = {i: ["", *t.lower().split()] for i, t in texts.items()}
-    vocabulary = len({w for words in split.values() for w in words})
     models = []
     for members in (target, set(texts)):
         one = Counter(w for i in members for w in split[i])
@@ -207,9 +206,11 @@ def test_language_model_losses_equal_plain_counts_however_texts_are_cut_up(spark
     texts = {i: " ".join(rng.choices(halves[i % 2], k=rng.randint(1, 60))).title() for i in range(120)}
     target = {i for i in texts if i % 4 == 0}
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
-    expected = _plain_losses(texts, target)
+    vocabulary = lm_score.vocabulary_size(lm_score.text_blocks(docs))
+    assert vocabulary == pytest.approx(len({w for t in texts.values() for w in t.split()}) + 1, rel=0.03)
+    expected = _plain_losses(texts, target, vocabulary)
     for options in ({}, {"block_words": 100, "part_entries": 50}):
-        got = {r.doc_id: r for r in lm_score.score_documents(docs, docs.doc_id % 4 == 0, **options).collect()}
+        got = {r.doc_id: r for r in lm_score.score_documents(docs, docs.filter("doc_id % 4 = 0"), **options).collect()}
         assert got.keys() == texts.keys()
         for i, (wanted, usual) in expected.items():
             assert (got[i].target_loss, got[i].background_loss) == pytest.approx((wanted, usual), rel=1e-9)
