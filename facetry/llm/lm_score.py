@@ -31,21 +31,23 @@ from pyspark.sql import functions as F
 from facetry.llm.columns import shuffle_parts, written
 
 #: A block ends with the text that brings it to so many words.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 #: About so many entries of blocks are added up by one task at a time.
 PART_ENTRIES = 1_000_000
 #: Bytes of an n-gram's hash that tell it from others of its part; parts hold equally many n-grams however large the corpus.
-HASH_BYTES = 6
+HASH_BYTES = 5
 #: Weight of the word model within the pair model, in counts.
 SMOOTHING = 10.0
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes())
+    """Four-byte numbers, compressed with all their first bytes first, then all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(data: list[bytes], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, data)), kind)
+    raw = (np.frombuffer(zstandard.decompress(d), np.uint8).reshape(4, -1).T for d in data)
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, 4), np.uint8), *raw])).view(kind).ravel()
 
 
 class _Block:
