@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from facetry.llm.columns import shuffle_parts, written
 
 #: A block ends with the text that brings it to so many words.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 750_000
 #: About so many entries of blocks are added up by one task at a time.
 PART_ENTRIES = 1_000_000
 #: Bytes of an n-gram's hash that tell it from others of its part; parts hold equally many n-grams however large the corpus.
