@@ -72,7 +72,8 @@ def _spanning_links(left: np.ndarray, right: np.ndarray | None, radius: int) ->
     other, shift = (left, 0) if right is None else (right, len(left))
     parent = np.arange(len(nodes))
     for start in range(0, len(left), _STRIP):
-        near = np.bitwise_count(left[start : start + _STRIP, None] ^ other[None, :]) <= radius
+        # As unsigned numbers: of a negative one, numpy counts the bits of its absolute value.
+        near = np.bitwise_count((left[start : start + _STRIP, None] ^ other[None, :]).view(np.uint64)) <= radius
         a, b = np.nonzero(near)
         a, b = parent[a + start], parent[b + shift]
         while len(a):

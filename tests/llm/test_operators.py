@@ -66,6 +66,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert len(set(zip(low.tolist(), group.values()))) == len(set(low.tolist())) == len(set(group.values()))
 
 
+def test_isolated_fingerprints_are_linked_for_every_two_bits(spark):
+    flips = [(1 << i) | (1 << j) for i in range(64) for j in range(i + 1)]
+    apart = [(1 << i) | (0b11 << 62) for i in range(62)]
+    left = np.random.default_rng(13).integers(0, 2**64, len(flips + apart), dtype=np.uint64)
+    pairs = np.stack([left, left ^ np.array(flips + apart, np.uint64)]).view(np.int64).T.tolist()
+    links = simhash.near_links(spark.createDataFrame([(b,) for pair in pairs for b in pair], "bits long")).collect()
+    assert {frozenset((r.a, r.b)) for r in links} == {frozenset(p) for p in pairs[: len(flips)]}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
