@@ -5,13 +5,12 @@ documents of one host.  Lines are normalised and hashed; a line that too many
 different documents of a host hold is boilerplate and is removed, and a
 document that loses most of its words this way is rejected.  Copies of one
 document count as one document here, so that a text copied a thousand times
-does not turn into boilerplate: each (document, line) is marked with the
-smallest hash among the document's *other* lines, which copies share, and the
-marks are counted.
+does not turn into boilerplate: documents of a host are copies if all their
+lines are equal, in order.
 
-Everything is built-in DataFrame functions.  Lines are counted with partial
-aggregation before each shuffle, so a line that every document holds costs
-one row per task.
+Everything is built-in DataFrame functions.  Copies are merged first; then
+lines are counted with partial aggregation before the shuffle, so a line that
+every document holds costs one row per task.
 """
 
 from __future__ import annotations
@@ -110,17 +109,13 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Lines held by too many different documents of a host.
 
-    ``lines`` has one row per document: its ``host`` and ``lines``, an array of
-    distinct line hashes.  Returns ``host``, ``line`` and ``n_documents``.  A
+    ``lines`` has one row per document: its ``host`` and ``lines``, the hashes
+    of all its lines in order.  Returns ``host``, ``line`` and ``n_documents``.  A
     null host is a host of its own.
     """
-    lowest = F.array_min("lines")
-    marked = lines.select("host", "lines", lowest.alias("first"), F.array_min(F.array_remove("lines", lowest)).alias("second"))
-    held = marked.select("host", F.explode("lines").alias("line"), "first", "second").select(
-        "host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("mark")
-    )
+    distinct = lines.groupBy("host", "lines").agg(F.count("*").alias("n"))
     counted = (
-        held.groupBy("host", "line", "mark").agg(F.count("*").alias("n"))
+        distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"), "n")
         .groupBy("host", "line").agg(F.sum("n").alias("n_holders"), F.count("*").alias("n_documents"))
         .filter((F.col("n_documents") >= min_documents) & (F.col("n_documents") >= min_distinct_share * F.col("n_holders")))
     )
@@ -145,10 +140,10 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     read = docs.select(F.col(key).alias("doc_id"), F.col(host).alias("host"), held.alias("held"), "text")
     rows = written(text_statistics(read), "text-statistics")
 
-    lines = rows.select("doc_id", "host", F.array_distinct("held.line").alias("lines"))
+    lines = rows.select("doc_id", "host", F.col("held.line").alias("lines"))
     common = boilerplate_lines(lines, **limits).select(F.col("host").alias("of_host"), F.col("line").alias("common"))
     removed = (
-        lines.select("doc_id", "host", F.explode("lines").alias("line"))
+        lines.select("doc_id", "host", F.explode(F.array_distinct("lines")).alias("line"))
         .join(common, (F.col("line") == F.col("common")) & F.col("host").eqNullSafe(F.col("of_host")))
         .groupBy(F.col("doc_id").alias("of_key"))
         .agg(F.collect_set("line").alias("removed"))

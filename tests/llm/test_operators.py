@@ -49,6 +49,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(got[100 + i] == copied for i in range(60))
 
 
+def test_all_common_lines_of_a_page_go(spark):
+    rng = random.Random(14)
+    common = [prose(rng, 6) for _ in range(10)]
+    rows = [(i, "\n".join([*common[:5], *(prose(rng, own) for _ in range(5)), *common[5:]]), "shop") for i, own in enumerate([20, 8] * 30)]
+    got = {r.doc_id: r for r in line_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert all(got[i].n_removed_words == 60 and got[i].kept == (i % 2 == 0) for i in range(60))
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 2**63, 40, dtype=np.uint64)
