@@ -22,12 +22,10 @@ from facetry.llm.columns import free_name, split_words, strip, written
 
 SYMBOLS = "[#*$%&|<>]"
 
-#: A line is boilerplate if more than this share of a host's documents hold it ...
+#: A line is boilerplate if more than this share of a host's distinct documents hold it ...
 MAX_HOST_SHARE = 0.02
 #: ... and at least this many.
 MIN_DOCUMENTS = 10
-#: Documents that hold a line must differ otherwise: at least this share of them is distinct.
-MIN_DISTINCT_SHARE = 0.5
 #: A document is depleted if it loses more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 
@@ -101,25 +99,21 @@ def base_failed(n_words: Column, n_repeat_words: Column, min_words: int = 50, ma
     return (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
 
 
-def boilerplate_lines(
-    lines: DataFrame,
-    max_host_share: float = MAX_HOST_SHARE,
-    min_documents: int = MIN_DOCUMENTS,
-    min_distinct_share: float = MIN_DISTINCT_SHARE,
-) -> DataFrame:
+def boilerplate_lines(lines: DataFrame, max_host_share: float = MAX_HOST_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Lines held by too many different documents of a host.
 
     ``lines`` has one row per document: its ``host`` and ``lines``, the hashes
-    of all its lines in order.  Returns ``host``, ``line`` and ``n_documents``.  A
-    null host is a host of its own.
+    of all its lines in order.  Returns ``host``, ``line`` and ``n_documents``.
+    Copies count once, among the holders of a line and among the documents of
+    the host.  A null host is a host of its own.
     """
-    distinct = lines.groupBy("host", "lines").agg(F.count("*").alias("n"))
+    distinct = lines.select("host", "lines").distinct()
     counted = (
-        distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"), "n")
-        .groupBy("host", "line").agg(F.sum("n").alias("n_holders"), F.count("*").alias("n_documents"))
-        .filter((F.col("n_documents") >= min_documents) & (F.col("n_documents") >= min_distinct_share * F.col("n_holders")))
+        distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"))
+        .groupBy("host", "line").agg(F.count("*").alias("n_documents"))
+        .filter(F.col("n_documents") >= min_documents)
     )
-    sizes = lines.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_documents"))
+    sizes = distinct.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_documents"))
     return (
         counted.join(sizes, F.col("host").eqNullSafe(F.col("of_host")))
         .filter(F.col("n_documents") > max_host_share * F.col("host_documents"))

@@ -57,6 +57,15 @@ def test_all_common_lines_of_a_page_go(spark):
     assert all(got[i].n_removed_words == 60 and got[i].kept == (i % 2 == 0) for i in range(60))
 
 
+def test_copies_of_a_page_do_not_keep_its_banner(spark):
+    rng = random.Random(15)
+    banner = "Accept all cookies to continue"
+    pages = [f"{banner}\n{prose(rng, 60)}" for _ in range(40)]
+    rows = [(i, pages[min(i, 39)], "shop") for i in range(3000)]
+    got = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert len(got) == 3000 and all(r.n_removed_words == 5 and r.kept for r in got)
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 2**63, 40, dtype=np.uint64)
