@@ -4,9 +4,16 @@ A gear rolling hash runs over the bytes of each text.  A chunk begins at a
 word whose hash is the smallest among its neighbours, so where chunks begin
 depends on the words around that place alone: inserting or deleting text
 elsewhere moves no other boundary, and a passage shared by two documents falls
-into the same chunks in both.  Chunks are compared by digest over the whole
-corpus.  The first place that holds a chunk keeps it; later places are
-repeats, and a run of repeats with enough words is a repeated passage.
+into the same chunks in both.
+
+Single chunks are a few words long and common phrases in a large corpus, so
+stretches are compared instead: neighbouring chunks that have enough words
+together.  One begins at each chunk and one ends at each chunk, so they cover a
+shared passage from its first chunk to its last.  Stretches are compared by
+digest over the whole corpus.  The first place that holds a stretch keeps it;
+later places are repeats.  Repeats that overlap or touch, and whose first
+places lie in one document in the same way, are one repeated passage, which
+that document holds as a whole.
 """
 
 from __future__ import annotations
@@ -26,13 +33,14 @@ from facetry.llm.columns import free_name, written
 #: A boundary word has the smallest hash among so many words on either side; chunks have at least one word more.
 NEIGHBOURS = 3
 MAX_CHUNK_WORDS = 64
-#: Shorter runs of repeated chunks stay.
+#: Shorter passages stay.
 MIN_WORDS = 20
 
 #: One random number for each byte value, derived by hashing the value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i]), 0) for i in range(256)], dtype=np.uint32)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_CHUNK = "array<struct<place:int,begin:int,finish:int,words:int,digest:bigint>>"
+_FIELDS = ("place", "last", "begin", "finish", "word", "words")
+_STRETCH = f"array<struct<{','.join(f'{n}:int' for n in _FIELDS)},digest:bigint>>"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -73,11 +81,21 @@ def chunk_bounds(data: np.ndarray, neighbours: int = NEIGHBOURS, max_words: int
     return begins[first], np.append(begins[first[1:]], last), sizes
 
 
-def text_chunks(docs: DataFrame, key: str = "doc_id", neighbours: int = NEIGHBOURS, max_words: int = MAX_CHUNK_WORDS) -> DataFrame:
-    """One row per chunk: ``doc_id``, ``place`` in the text, ``begin`` and ``finish`` bytes, ``words`` and ``digest``."""
+def stretch_bounds(sizes: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of each stretch: the shortest from every chunk on, and up to every chunk, with ``min_words`` words."""
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    last = np.searchsorted(ends, starts + min_words)
+    first = np.searchsorted(starts, ends - min_words, "right") - 1
+    onward, back = np.flatnonzero(last < len(sizes)), np.flatnonzero(first >= 0)
+    return np.divmod(np.unique(np.concatenate([onward * len(sizes) + last[onward], first[back] * len(sizes) + back])), max(len(sizes), 1))
+
+
+def text_stretches(docs: DataFrame, key: str = "doc_id", min_words: int = MIN_WORDS, neighbours: int = NEIGHBOURS, max_words: int = MAX_CHUNK_WORDS) -> DataFrame:
+    """One row per stretch: ``doc_id``, its first chunk ``place`` and its ``last``, ``begin`` and ``finish`` bytes, ``word`` (words before it), ``words`` and ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("place", "begin", "finish", "words")] + [("digest", pa.int64())]))
+        kind = pa.list_(pa.struct([(n, pa.int32()) for n in _FIELDS] + [("digest", pa.int64())]))
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
@@ -85,44 +103,49 @@ def text_chunks(docs: DataFrame, key: str = "doc_id", neighbours: int = NEIGHBOU
                 for text in part.column(1):
                     raw = text.as_py().encode("utf-8", "surrogatepass")
                     a, b, n = chunk_bounds(np.frombuffer(raw, np.uint8), neighbours, max_words)
-                    digests += [xxhash.xxh3_64_intdigest(raw[i:j].rstrip()) for i, j in zip(a.tolist(), b.tolist())]
-                    rows.append(np.stack([np.arange(len(a)), a, b, n]).astype(np.int32))
+                    chunks = b"".join([xxhash.xxh3_64_digest(raw[i:j].rstrip()) for i, j in zip(a.tolist(), b.tolist())])
+                    first, last = stretch_bounds(n, min_words)
+                    digests += [xxhash.xxh3_64_intdigest(chunks[8 * i : 8 * j + 8]) for i, j in zip(first.tolist(), last.tolist())]
+                    ends = np.cumsum(n)
+                    word = (ends - n)[first]
+                    rows.append(np.stack([first, last, a[first], b[last], word, ends[last] - word]).astype(np.int32))
                 offsets = np.cumsum([0] + [r.shape[1] for r in rows]).astype(np.int32)
                 fields = [*np.concatenate(rows, axis=1), np.array(digests, dtype=np.uint64).view(np.int64)]
                 items = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(f)) for f in fields], fields=list(kind.value_type))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), items)], ["doc_id", "chunks"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), items)], ["doc_id", "stretches"])
 
     chosen = docs.select(F.col(key).alias("doc_id"), "text").filter("text IS NOT NULL")
-    return chosen.mapInArrow(cut, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, chunks {_CHUNK}").select("doc_id", F.inline("chunks"))
+    return chosen.mapInArrow(cut, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, stretches {_STRETCH}").select("doc_id", F.inline("stretches"))
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", min_words: int = MIN_WORDS, neighbours: int = NEIGHBOURS, max_words: int = MAX_CHUNK_WORDS) -> DataFrame:
     """Passages that stand earlier in the corpus, in order of key and place.
 
     Returns ``doc_id``, ``begin`` and ``finish`` (byte offsets in the UTF-8
-    text), ``n_words`` and ``first_doc_id``, a document that keeps the passage.
-    Up to a few words at either end of a shared passage can stay outside the
-    span.  Null and empty texts hold nothing; of equal texts all but the first
-    are repeats from end to end.  Rows that share key and text count as one
-    document and both keep their text.
+    text), ``n_words`` and ``first_doc_id``, the document that holds the whole
+    passage first.  Passages from different documents can overlap.  Up to a few
+    words at either end of a shared passage can stay outside the span.  Null
+    and empty texts hold nothing; of equal texts with ``min_words`` words all
+    but the first are repeats from end to end.  Rows that share key and text
+    count as one document and both keep their text.
     """
-    chunks = text_chunks(docs, key, neighbours, max_words)
+    stretches = text_stretches(docs, key, min_words, neighbours, max_words)
     first = (
-        chunks.groupBy("digest")
+        stretches.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
         .select(F.col("digest").alias("of"), "first")
     )
-    repeats = chunks.join(first, F.col("digest") == F.col("of")).filter(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    repeats = stretches.join(first, F.col("digest") == F.col("of")).filter(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
+    aligned = Window.partitionBy("doc_id", "first_doc_id", "shift").orderBy("place", "last")
+    reached = F.max("last").over(aligned.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.select("doc_id", "place", "begin", "finish", "words", F.col("first.doc_id").alias("first_doc_id"))
-        .dropDuplicates(["doc_id", "place"])
-        .withColumn("run", run)
-        .groupBy("doc_id", "run")
-        .agg(F.min("begin").alias("begin"), F.max("finish").alias("finish"), F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-        .filter(F.col("n_words") >= min_words)
-        .drop("run")
+        repeats.select("doc_id", "place", "last", "begin", "finish", "word", "words", F.col("first.doc_id").alias("first_doc_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+        .withColumn("opens", F.coalesce(F.col("place") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("opens").over(aligned.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "first_doc_id", "shift", "run")
+        .agg(F.min("begin").alias("begin"), F.max("finish").alias("finish"), (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("n_words"))
+        .select("doc_id", "begin", "finish", F.col("n_words").cast("long").alias("n_words"), "first_doc_id")
     )
 
 
@@ -132,7 +155,7 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
         raw, at, kept = text.encode("utf-8", "surrogatepass"), 0, []
         for span in sorted((s["begin"], s["finish"]) for s in removed):
             kept.append(raw[at : span[0]])
-            at = span[1]
+            at = max(at, span[1])
         return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
     return pd.Series([t if t is None or s is None else cut(t, s) for t, s in zip(texts, spans)])

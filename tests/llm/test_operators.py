@@ -112,6 +112,31 @@ def test_shared_passages_are_cut_from_later_documents(spark):
         assert cut[i] == text if i % 2 == 0 else len(cut[i].split()) < len(text.split()) - 25
 
 
+def test_a_passage_stands_in_one_earlier_document_as_a_whole(spark):
+    rng = random.Random(16)
+    phrases = [" ".join(f"{w}{rng.randint(0, 99)}" for w in rng.choices(WORDS, k=16)) for _ in range(40)]
+    whole = " ".join(f"{w}{rng.randint(0, 99)}" for w in rng.choices(WORDS, k=90))
+    texts = {i: f"{prose(rng, 30)} {p} {prose(rng, 30)}" for i, p in enumerate(phrases)}
+    texts |= {50: " ".join(phrases), 60: f"{prose(rng, 30)} {whole} {prose(rng, 30)}", 70: f"{prose(rng, 9)} {whole} {' '.join(phrases[::-1])}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    (found,) = chunk_dedup.repeated_passages(docs).collect()
+    passage = texts[70].encode()[found.begin : found.finish].decode().strip()
+    assert (found.doc_id, found.first_doc_id, found.n_words) == (70, 60, len(passage.split())) and found.n_words > 70 and passage in texts[60]
+    assert {r.doc_id: r.text for r in chunk_dedup.remove_repeats(docs).collect() if r.doc_id != 70} == {i: t for i, t in texts.items() if i != 70}
+
+
+def test_stretches_cover_every_passage_with_enough_words():
+    rng = np.random.default_rng(17)
+    for _ in range(200):
+        sizes = rng.integers(1, 30, rng.integers(0, 12))
+        found = list(zip(*(x.tolist() for x in chunk_dedup.stretch_bounds(sizes, 20))))
+        assert all(sizes[a : b + 1].sum() >= 20 for a, b in found)
+        for i in range(len(sizes)):
+            for j in range(i, len(sizes)):
+                inside = {c for a, b in found if i <= a and b <= j for c in range(a, b + 1)}
+                assert inside == (set(range(i, j + 1)) if sizes[i : j + 1].sum() >= 20 else set())
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.dictionaries(st.text("abcdef", min_size=1, max_size=3), st.floats(0.01, 1), min_size=1, max_size=12))
 def test_every_prefix_of_the_schedule_is_fair(weights):
