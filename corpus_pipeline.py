@@ -29,7 +29,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put all documents in an order whose every prefix keeps the sources' target weights."""
+    """Put all documents in an order whose every prefix keeps the sources' shares of the text."""
     return source_mix.mix_sources(docs)
 
 

@@ -46,7 +46,7 @@ def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in a mixture that evens out large and small sources."""
+    """Place of every document in a mixture that keeps each source's share of the text from start to end."""
     docs = table(spark, folder, "documents")
     return source_mix.mix_order(docs, source_mix.natural_weights(docs))
 

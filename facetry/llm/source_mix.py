@@ -4,7 +4,9 @@ Each source's text is cut into blocks of equal volume.  A source of weight w
 (a share of one) gets block k released at time floor(k / w) with deadline
 ceil((k + 1) / w), and each time slot goes to the released block with the
 earliest deadline.  Every prefix of the schedule then holds each source's
-share to within one block.
+share to within one block, until a source runs out.  As each document is placed
+once, only weights in proportion to the sources' volume last to the end; these
+are the default.
 
 Weights are whole multiples of 1 / period, so the schedule repeats every
 ``period`` slots.  Only one period is worked out; the slot of any block in the
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from facetry.llm.columns import free_name, written
 
-PERIOD = 1000
+#: Weights are rounded to one part in so many.
+PERIOD = 10_000
 BLOCK_CHARS = 1_000_000
 SLICES = 4096
 
@@ -54,10 +57,10 @@ def fair_slots(shares: dict[str | None, int], period: int = PERIOD) -> list[tupl
     return slots
 
 
-def natural_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str | None, float]:
-    """Target weights from the sources' volume: its given power, which evens out large and small sources."""
-    sizes = docs.groupBy(source).agg(F.sum(F.length("text")).alias("chars")).collect()
-    return {r[0]: max(r["chars"] or 1, 1) ** power for r in sizes}
+def natural_weights(docs: DataFrame, source: str = "source") -> dict[str | None, float]:
+    """The sources' volume: the weights that all of ``docs`` meets to the last document when each is placed once."""
+    sizes = docs.groupBy(source).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("volume")).collect()
+    return {r[0]: r["volume"] for r in sizes}
 
 
 def mix_order(

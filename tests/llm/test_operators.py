@@ -156,6 +156,17 @@ def test_mixture_keeps_all_documents_and_the_weights(spark):
     assert np.abs(small - np.arange(1, 1901) / 2).max() <= 10
 
 
+def test_natural_weights_hold_to_the_last_document(spark):
+    rng = random.Random(18)
+    rows = [(i, "x" * rng.randint(1, 400), f"s{rng.randint(1, 20)}" if i % 3 else "hot") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    mixed = source_mix.mix_order(docs, source_mix.natural_weights(docs), block_chars=1000).orderBy("position").collect()
+    sources = sorted({r.source for r in mixed})
+    volume = np.cumsum([[(r.n_chars + 1) * (r.source == s) for s in sources] for r in mixed], axis=0)
+    total = volume.sum(axis=1, keepdims=True)
+    assert len(mixed) == 6000 and np.abs(volume - total * volume[-1] / total[-1]).max() < 4000
+
+
 @pytest.fixture(scope="module")
 def merges():
     return byte_bpe.Merges(queries.tokenizer_file(queries.BYTE_VOCABULARY))
