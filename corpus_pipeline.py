@@ -2,12 +2,14 @@
 
 Each stage is written as Parquet and read again, so a run can be inspected and
 resumed between stages.  A stage takes (spark, docs, folder) and returns the
-documents it leaves, with the same columns; the last one returns token ids.
+documents it leaves, with the same columns; the last one returns token ids and
+each document's position in the mixture, as Parquet files are not read in order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetry.llm import byte_bpe, chunk_dedup, line_rules, queries, simhash, source_mix
 from facetry.workspace import new_work_dir
@@ -34,8 +36,11 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mixture."""
-    return byte_bpe.encode_texts(docs, queries.tokenizer_file(queries.BYTE_VOCABULARY))
+    """``doc_id``, ``position`` in the mixture and token ``ids`` of every document, sorted by position."""
+    mixed = source_mix.mix_sources(docs.select("doc_id", "text", "source"), position="position")
+    placed = mixed.select(F.struct("doc_id", "position").alias("place"), "text")
+    encoded = byte_bpe.encode_texts(placed, queries.tokenizer_file(queries.BYTE_VOCABULARY), key="place")
+    return encoded.select("doc_id.doc_id", "doc_id.position", "ids")
 
 
 STAGES = [

@@ -122,14 +122,18 @@ def mix_order(
     )
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, key: str = "doc_id", source: str = "source", **options: int) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: dict[str | None, float] | None = None, key: str = "doc_id", source: str = "source", position: str | None = None, **options: int
+) -> DataFrame:
     """All documents in mixture order, with the columns of ``docs``.
 
-    Rows are sorted by position over the output files.  Without ``weights``
-    the targets are ``natural_weights``.
+    Rows are sorted by position over the output files.  Files may be read in
+    another order; ``position`` names a column to add that keeps the place.
+    The same documents get the same places again.  Without ``weights`` the
+    targets are ``natural_weights``.
     """
-    of, position = free_name(docs, "position_of"), free_name(docs, "position")
+    of, place = free_name(docs, "position_of"), position or free_name(docs, "position")
     order = mix_order(docs, natural_weights(docs, source) if weights is None else weights, key, source, **options)
     # Rows that share a key take the key's first position.
-    order = written(order.groupBy(F.col("doc_id").alias(of)).agg(F.min("position").alias(position)), "mixture-order")
-    return docs.join(order, docs[key].eqNullSafe(order[of])).orderBy(position).select(*docs.columns)
+    order = written(order.groupBy(F.col("doc_id").alias(of)).agg(F.min("position").alias(place)), "mixture-order")
+    return docs.join(order, docs[key].eqNullSafe(order[of])).orderBy(place).select(*docs.columns, *([position] if position else []))

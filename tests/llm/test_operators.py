@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from facetry.llm import byte_bpe, chunk_dedup, components, line_rules, lm_score, queries, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
 from facetry.llm.word_cache import WordCache
 
@@ -167,6 +168,17 @@ def test_natural_weights_hold_to_the_last_document(spark):
     assert len(mixed) == 6000 and np.abs(volume - total * volume[-1] / total[-1]).max() < 4000
 
 
+def test_token_ids_keep_the_order_of_the_mixture_over_several_files(spark, scratch):
+    rng = random.Random(19)
+    docs = spark.createDataFrame([(i, prose(rng, rng.randint(1, 90)), rng.choice("aabc")) for i in range(500)], "doc_id int, text string, source string")
+    mixed = corpus_pipeline.order_by_mixture(spark, docs, "")
+    order = [r.doc_id for r in mixed.collect()]
+    mixed.repartition(7, "doc_id").write.parquet(f"{scratch}/mixed")
+    corpus_pipeline.encode_documents(spark, spark.read.parquet(f"{scratch}/mixed"), "").repartition(5, "doc_id").write.parquet(f"{scratch}/ids")
+    got = spark.read.parquet(f"{scratch}/ids").orderBy("position").collect()
+    assert [(r.position, r.doc_id) for r in got] == list(enumerate(order)) and all(r.ids for r in got)
+
+
 @pytest.fixture(scope="module")
 def merges():
     return byte_bpe.Merges(queries.tokenizer_file(queries.BYTE_VOCABULARY))
