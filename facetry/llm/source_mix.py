@@ -26,7 +26,8 @@ from facetry.llm.columns import free_name, written
 
 #: Weights are rounded to one part in so many.
 PERIOD = 10_000
-BLOCK_CHARS = 1_000_000
+#: The length of a few documents, so that small sources are interleaved too.
+BLOCK_CHARS = 10_000
 SLICES = 4096
 
 
@@ -113,11 +114,14 @@ def mix_order(
         .select("doc_id", "source", "n_chars", "block", (F.floor(F.col("block") / F.col("share")) * period + F.col("offset")).alias("slot"), "slice", "mixed"),
         "mixture",
     )
-    counts = slotted.groupBy("slot").agg(F.count("*").alias("rows"))
-    earlier = F.sum("rows").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select(F.col("slot").alias("of_slot"), F.coalesce(earlier, F.lit(0)).alias("start"))
-    rank = F.row_number().over(Window.partitionBy("slot").orderBy("slice", "mixed", "doc_id"))
-    return slotted.withColumn("rank", rank).join(starts, F.col("slot") == F.col("of_slot")).select(
+    # Slots grow with the corpus; runs of slots do not, and each is put in order on its own.
+    width = (slotted.agg(F.max("slot")).first()[0] or 0) // slices + 1
+    slotted = slotted.withColumn("run", F.floor(F.col("slot") / width))
+    counts = slotted.groupBy("run").agg(F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(F.col("run").alias("of_run"), F.coalesce(earlier, F.lit(0)).alias("start"))
+    rank = F.row_number().over(Window.partitionBy("run").orderBy("slot", "slice", "mixed", "doc_id"))
+    return slotted.withColumn("rank", rank).join(starts, F.col("run") == F.col("of_run")).select(
         "doc_id", "source", "n_chars", "block", "slot", (F.col("start") + F.col("rank") - 1).alias("position")
     )
 

@@ -168,6 +168,14 @@ def test_natural_weights_hold_to_the_last_document(spark):
     assert len(mixed) == 6000 and np.abs(volume - total * volume[-1] / total[-1]).max() < 4000
 
 
+def test_small_sources_are_interleaved(spark):
+    docs = spark.createDataFrame([(i, "x" * 2000, "abc"[i % 3]) for i in range(150)], "doc_id int, text string, source string")
+    for slices in (4096, 4):
+        mixed = source_mix.mix_order(docs, source_mix.natural_weights(docs), slices=slices).orderBy("position").collect()
+        assert [r.position for r in mixed] == list(range(150)) and [r.slot for r in mixed] == sorted(r.slot for r in mixed)
+        assert all(Counter(r.source for r in mixed[i : i + 30])[s] >= 5 for i in range(120) for s in "abc")
+
+
 def test_token_ids_keep_the_order_of_the_mixture_over_several_files(spark, scratch):
     rng = random.Random(19)
     docs = spark.createDataFrame([(i, prose(rng, rng.randint(1, 90)), rng.choice("aabc")) for i in range(500)], "doc_id int, text string, source string")
