@@ -44,14 +44,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_rows(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows, or all if there are no more.
+
+    Every task keeps its share, so no task and no shuffle handles more than
+    the sample, however large the table is.
+    """
+    total = df.count()
+    return df if total <= rows else df.sample(rows / total, seed=7)
+
+
 def range_ids(df: DataFrame, column: str, parts: int) -> Callable[[Column], Column]:
     """A function that gives the number of the range a value of ``column`` falls in, for ``repartitionById``.
 
-    The bounds come from a fixed random sample of 64 values a part, read from
+    The bounds come from a random sample of about 64 values a part, read from
     this column alone.  Ranges follow the column's order; nulls go first.
     """
-    sample = df.select(column).filter(F.col(column).isNotNull()).orderBy(F.xxhash64(column, F.lit(parts)), column).limit(64 * parts).collect()
-    values = sorted(r[0] for r in sample)
+    values = sorted(r[0] for r in sample_rows(df.select(column).filter(F.col(column).isNotNull()), 64 * parts).collect())
     bounds = sorted({values[i * len(values) // parts] for i in range(1, parts)}) if values else []
     if not bounds:
         return lambda value: F.lit(0)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetry.llm import byte_bpe, chunk_dedup, line_rules, lm_score, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
+from facetry.llm import byte_bpe, centroid_clusters, chunk_dedup, line_rules, lm_score, rule_ensemble, simhash, source_mix, token_shards, toxic_passages, url_rules, vector_tree
 from facetry.workspace import join_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -101,3 +101,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = table(spark, folder, "embeddings")
     return vector_tree.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def centroid_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with its distance to the centroid and how tight the clusters are."""
+    return centroid_clusters.with_inertia(*centroid_clusters.cluster_vectors(table(spark, folder, "embeddings")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, learning from labels outside the held-out fifth of documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxic_passages.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
