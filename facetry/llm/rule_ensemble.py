@@ -18,10 +18,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.llm.columns import written
+from facetry.llm.columns import sample_rows, written
 from facetry.llm.line_rules import text_statistics
 
-#: Rules are fitted on at most so many labelled documents, a fixed random sample of all.
+#: Rules are fitted on about so many labelled documents at most, a fixed random sample of all.
 MAX_TRAINING_ROWS = 50_000
 TREES, DEPTH, PENALTY = 20, 3, 0.001
 
@@ -89,7 +89,7 @@ def fit_rules(examples: DataFrame, label: str = "label", max_rows: int = MAX_TRA
     statistic that tells them apart, the model has no rules and gives the smoothed share of label 1 to every document.
     """
     names = [c for c in examples.columns if c not in ("doc_id", label)]
-    sample = examples.filter(F.col(label).isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = sample_rows(examples.filter(F.col(label).isin(0, 1)), max_rows)
     sample = written(sample.select(F.col(label).cast("double").alias("label"), *names, array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features")), "labelled-statistics")
     count, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     base = log((ones + 1) / (count - ones + 1))

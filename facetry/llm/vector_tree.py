@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetry.llm.columns import written
+from facetry.llm.columns import sample_rows, written
 
 SAMPLE_VECTORS = 20_000
 LEAF_VECTORS = 2000
@@ -127,8 +127,7 @@ def nearest_neighbours(
     total = entries.count()
     if not total:
         return vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    spread = entries.orderBy(F.xxhash64("entry"), "entry")
-    sample = units(_matrix(spread.limit(sample_vectors).select("vector").toArrow()["vector"]))
+    sample = units(_matrix(sample_rows(entries.select("vector"), sample_vectors).toArrow()["vector"]))
     tree = fit_tree(sample, leaf_vectors / total)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +141,22 @@ def nearest_neighbours(
     searched = asked.select("entry", "vector").distinct()
 
     visits = _visits(tree, indexed, searched, k, recall)
+    # One row for each leaf of the tree, whose size the sample bounds.
+    held = {r.leaf: r.n for r in indexed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n")).collect()}
+
+    def visited(vector: np.ndarray) -> list[int]:
+        """The leaves to search: so many as calibrated, and more until they hold an answer besides the query itself."""
+        found, n = [], 0
+        for leaf in tree.leaves(vector):
+            if len(found) >= visits and n > k:
+                break
+            found.append(leaf)
+            n += held.get(leaf, 0)
+        return found
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[leaf for leaf, _ in zip(tree.leaves(v), range(visits))] for v in (units(_matrix(batch.column(1))) if len(batch) else [])]
+            found = [visited(v) for v in (units(_matrix(batch.column(1))) if len(batch) else [])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], ["entry", "vector", "leaves"])
 
     parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts")).withColumnRenamed("leaf", "of_leaf")
@@ -175,7 +186,7 @@ def nearest_neighbours(
 
 def _visits(tree: Tree, indexed: DataFrame, searched: DataFrame, k: int, recall: float) -> int:
     """Leaves to visit so that the wanted share of exact neighbours lies in them."""
-    chosen = searched.orderBy(F.xxhash64("entry", F.lit(1)), "entry").limit(CALIBRATION_QUERIES).toArrow()
+    chosen = sample_rows(searched, CALIBRATION_QUERIES).toArrow()
     if not len(chosen):
         return 1
     queries = _matrix(chosen["vector"])

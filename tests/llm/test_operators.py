@@ -12,10 +12,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from facetry.llm import byte_bpe, chunk_dedup, components, line_rules, lm_score, queries, rule_ensemble, simhash, source_mix, token_shards, url_rules, vector_tree
+from facetry.llm.columns import range_ids, sample_rows
 from facetry.llm.word_cache import WordCache
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
@@ -298,3 +300,22 @@ def test_language_model_losses_equal_plain_counts_however_texts_are_cut_up(spark
             assert (got[i].target_loss, got[i].background_loss) == pytest.approx((wanted, usual), rel=1e-9)
     # Texts that are like the target but not in it score below the others.
     assert max(got[i].difference for i in texts if i % 4 == 2 and got[i].n_words > 20) < min(got[i].difference for i in texts if i % 2 and got[i].n_words > 20)
+
+
+def test_lone_vectors_get_full_answers(spark):
+    """Tight clusters take most leaves; a vector on its own still finds as many neighbours as there are."""
+    rng = np.random.default_rng(2)
+    tight = [c + rng.normal(0, 1e-3, 8) for c in np.eye(8)[:7] for _ in range(300)]
+    lone = [np.eye(8)[7] + rng.normal(0, 0.3, 8) for _ in range(4)]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(lone + tight)], "vec_id long, embedding array<double>")
+    found = vector_tree.nearest_neighbours(rows, rows.filter("vec_id < 4 OR vec_id % 50 = 0"), leaf_vectors=20).groupBy("query_id").count().collect()
+    assert {r["count"] for r in found} == {5} and len(found) == 4 + 42
+
+
+def test_samples_stay_small_over_many_tasks(spark):
+    many = spark.range(0, 400_000, 1, 300)
+    assert 800 < sample_rows(many, 1000).count() < 1200
+    assert sample_rows(many.limit(50), 1000).count() == 50
+    part = range_ids(many, "id", 16)
+    sizes = many.groupBy(part(F.col("id")).alias("part")).count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 2 * 400_000 / 16
