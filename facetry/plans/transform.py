@@ -9,6 +9,7 @@ with no shuffle unless the allowlist is too large to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,9 @@ def transform_dataset(
     return out
 
 
-def transform_all(spark: SparkSession, defs: Definitions) -> dict[str, DataFrame]:
-    """Every defined dataset, in definition order (lazy)."""
-    return {d.name: transform_dataset(spark, defs, d.name) for d in defs.ordered_datasets()}
+def transform_all(spark: SparkSession, defs: Definitions, sources: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every defined dataset, in definition order (lazy); ``sources`` replaces the defined sources of some."""
+    return {d.name: transform_dataset(spark, defs, d.name, (sources or {}).get(d.name)) for d in defs.ordered_datasets()}
 
 
 def location_cluster_columns(defs: Definitions, name: str, columns: list[str]) -> list[str]:
