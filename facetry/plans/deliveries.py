@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +50,21 @@ TEST_COLUMNS = (
 )
 
 
-def combine_tests(predictions: DataFrame, tests: DataFrame) -> DataFrame:
-    """Each prediction beside the latest test of its sample and antibiotic.
+def latest_tests(tests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``_test``, the chosen columns of the latest test of each sample and antibiotic.
 
-    Latest is by ``last_modified``, then by ``submission_id``.  The latest test
-    is found by aggregation, so a sample with very many tests is reduced in
-    every task before the shuffle.  Predictions without a test are left out.
+    Latest is by ``last_modified``, then by ``submission_id``.  It is found by
+    aggregation, so a sample with very many tests is reduced in every task
+    before the shuffle.
     """
-    keys = ["BioSample_ID", "antibiotic_ontology"]
-    latest = (
+    return (
         tests.where(F.col("BioSample_ID").isNotNull() & F.col("antibiotic_ontology").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*TEST_COLUMNS), F.struct("last_modified", "submission_id")).alias("_test"))
+        .groupBy("BioSample_ID", "antibiotic_ontology")
+        .agg(F.max_by(F.struct(*columns), F.struct("last_modified", "submission_id")).alias("_test"))
     )
-    joined = predictions.join(latest, keys)
+
+
+def combine_tests(predictions: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each prediction beside the latest test of its sample and antibiotic; those without a test are left out."""
+    joined = predictions.join(latest_tests(tests, TEST_COLUMNS), ["BioSample_ID", "antibiotic_ontology"])
     return joined.select(*[F.col("_test")[c].alias(c) if c in TEST_COLUMNS else F.col(c) for c in COMBINED_COLUMNS])
