@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from facetry.jobs.common import definitions, table
 from facetry.jobs.dataset_jobs import GENOTYPE_DATASET_SQL
 from facetry.operators.derive import allowlist_semi_join
+from facetry.operators.facets import FacetSpec, rank_facets
 from facetry.plans.deliveries import combine_tests, dataset_diff
+from facetry.plans.facets import attach_view_filter_ids, facet_specs
 from facetry.plans.transform import transform_dataset
 from facetry.sources.writers import write_parquet_zstd
-from facetry.streaming.phenotype_stream import read_latest_versions, stream_dataset_into_release
+from facetry.streaming.corrected_dataset import CorrectedDataset, stream_corrections
+from facetry.streaming.phenotype_stream import read_arriving
 from facetry.workspace import join_path, new_work_dir
 
 _log = logging.getLogger(__name__)
@@ -74,10 +78,21 @@ def combine_phenotype_genotype(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_phenotype_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Stream corrected submissions onto the previous delivery and read the latest version of each."""
+    return _corrected_phenotype(spark, folder, definitions(spark, folder)).read()
+
+
+def stream_corrected_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Facet lists and row counts of the phenotypes view after a stream of corrected submissions."""
     defs = definitions(spark, folder)
+    dataset = _corrected_phenotype(spark, folder, defs, facet_specs(spark, defs, "phenotype", "phenotypes"))
+    return attach_view_filter_ids(spark, defs, rank_facets(dataset.facet_counts()), "phenotypes", more=["row_count"])
+
+
+def _corrected_phenotype(spark: SparkSession, folder: str, defs: Definitions, facets: Sequence[FacetSpec] = ()) -> CorrectedDataset:
+    """The previous delivery as a dataset in the work folder, with all submissions streamed into it."""
     work = new_work_dir(spark, "corrections")
-    stored = transform_dataset(spark, defs, "phenotype", source=table(spark, folder, "previous_phenotype"))
-    write_parquet_zstd(stored, f"{work}/phenotype")
-    landing = join_path(folder, "phenotype_submissions*.parquet")
-    stream_dataset_into_release(spark, defs, "phenotype", landing, f"{work}/phenotype", f"{work}/_checkpoint").awaitTermination()
-    return read_latest_versions(spark, f"{work}/phenotype", "submission_id", "last_modified")
+    dataset = CorrectedDataset(spark, f"{work}/phenotype", "submission_id", "last_modified", facets)
+    dataset.merge(transform_dataset(spark, defs, "phenotype", source=table(spark, folder, "previous_phenotype")))
+    arriving = read_arriving(spark, join_path(folder, "phenotype_submissions*.parquet"))
+    stream_corrections(transform_dataset(spark, defs, "phenotype", source=arriving), dataset, f"{work}/_checkpoint").awaitTermination()
+    return dataset

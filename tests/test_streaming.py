@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from facetry.jobs import delivery_jobs
 from facetry.jobs.common import definitions, table
-from facetry.plans.facets import view_facets
+from facetry.operators.facets import FacetSpec
+from facetry.plans.facets import view_facet_counts, view_facets
 from facetry.plans.transform import transform_dataset
+from facetry.streaming.corrected_dataset import CorrectedDataset, stream_corrections
 from facetry.streaming.phenotype_stream import read_streamed_dataset, read_view_facets, stream_dataset_into_release, stream_view_facets
 from tests.conftest import rows_of
 
@@ -63,3 +66,42 @@ def test_streaming_onto_stored_rows_keeps_them(spark, small, scratch):
     for _ in range(2):
         stream_dataset_into_release(spark, defs, "phenotype", landing, target, checkpoint).awaitTermination()
         assert read_streamed_dataset(spark, target).count() == stored.count() + 10
+
+
+def test_corrections_rewrite_only_their_ranges(spark, scratch):
+    # Made-up rows: key, version and a value with a facet.
+    rows = lambda *values: spark.createDataFrame(values, "id long, version int, kind string")
+    dataset = CorrectedDataset(spark, f"{scratch}/d", "id", "version", [FacetSpec("kind", "kind", "upper(kind)")], range_keys=10)
+    content = lambda: {tuple(r) for r in dataset.read().collect()}
+    counts = lambda: {(r.value, r.label): r.row_count for r in dataset.facet_counts().collect()}
+    dataset.merge(rows((1, 5, "a"), (2, 5, "a"), (11, 5, "b"), (21, 5, None)))
+    before = dataset._state().folders
+    # Newer, equal, older and repeated versions, a new key, and the last row of "b" gone.
+    corrections = rows((1, 6, "c"), (2, 4, "x"), (11, 5, "a"), (11, 5, "a"), (12, 1, "c"))
+    for _ in range(2):
+        dataset.merge(corrections)
+        assert content() == {(1, 6, "c"), (2, 5, "a"), (11, 5, "a"), (12, 1, "c"), (21, 5, None)}
+        assert counts() == {("c", "C"): 2, ("a", "A"): 2}
+    assert {r for r, f in dataset._state().folders.items() if before.get(r) == f} == {2}
+    dataset.merge(corrections.limit(0))
+    assert len(content()) == 5
+
+
+def test_corrected_facets_equal_a_rebuild(spark, small, scratch):
+    defs = definitions(spark, small)
+    latest = delivery_jobs.stream_phenotype_corrections(spark, small)
+    rebuilt = view_facet_counts(spark, defs, {"phenotype": latest})
+    streamed = delivery_jobs.stream_corrected_facets(spark, small)
+    assert streamed.columns == ["view_filter_id", "value", "label", "rank", "row_count"]
+    ids = [r[0] for r in streamed.select("view_filter_id").distinct().collect()]
+    assert rows_of(streamed) == rows_of(rebuilt.where(F.col("view_filter_id").isin(ids)))
+
+
+def test_corrections_stream_on_after_a_stop(spark, scratch):
+    landing, dataset = f"{scratch}/landing", CorrectedDataset(spark, f"{scratch}/d", "id", "version", range_keys=100)
+    for version in (1, 2):
+        spark.range(150).selectExpr("id", f"CAST({version} AS INT) AS version").write.mode("append").parquet(landing)
+        arriving = spark.readStream.schema("id long, version int").option("maxFilesPerTrigger", 3).parquet(landing)
+        for _ in range(2):
+            stream_corrections(arriving, dataset, f"{scratch}/checkpoint").awaitTermination()
+        assert {tuple(r) for r in dataset.read().collect()} == {(i, version) for i in range(150)}
