@@ -40,41 +40,25 @@ def text_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: strip(line) != "")
 
 
-def _repeated_windows(docs: DataFrame) -> DataFrame:
-    """Replace column ``words`` by ``n_words``, ``word_chars`` and ``n_repeat_words``.
+#: The columns that ``text_statistics`` adds.
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    Each window of three words is one number: its hash, with the lowest bits
-    replaced by its position (as many bits as the text needs).  Sorted, equal
-    windows are neighbours.
+
+def _words_in_repeats(windows: str) -> Column:
+    """How many words lie in windows of three words that occur twice or more.
+
+    ``windows`` names a column with each window's ``hash`` and place ``at``,
+    sorted, so that equal windows are neighbours.
     """
-    # Each step is a column of its own, as the next one reads it once per element.
-    n = F.size("words")
-    step = docs.select(
-        "*",
-        n.cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (-F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n)))).alias("high"),
-    )
-    # Runs past the end count as windows too, but hold a null and two of them are never equal.
-    step = step.withColumn("hashes", F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))).drop("words")
-    packed = F.sort_array(F.transform("hashes", lambda h, i: h.bitwiseAND(F.col("high")).bitwiseOR(i.cast("long"))))
-    none = F.array().cast("array<bigint>")
-    step = step.withColumn("windows", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), packed).otherwise(none)).drop("hashes")
-    high = F.col("high")
-    equal = lambda w, other: w.bitwiseXOR(F.get("windows", other)).bitwiseAND(high) == 0
-    step = step.withColumn("repeated", F.filter("windows", lambda w, i: equal(w, i + 1)))
-    # The last window of each run of equal ones has no equal successor, only an equal predecessor.
-    repeated = F.when(F.size("repeated") > 0, F.array_union("repeated", F.filter("windows", lambda w, i: equal(w, i - 1)))).otherwise(F.col("repeated"))
-    low = F.bitwise_not(high)
-    places = F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(low)))
-    long = lambda v: F.lit(v).cast("long")
-    covered = F.aggregate(
+    equal = lambda w, other: F.coalesce(w["hash"] == F.get(windows, other)["hash"], F.lit(False))
+    repeated = F.filter(windows, lambda w, i: equal(w, i + 1) | equal(w, i - 1))
+    places = F.sort_array(F.transform(repeated, lambda w: w["at"]))
+    return F.aggregate(
         places,
-        F.struct(long(0).alias("n"), long(-3).alias("last")),
-        lambda a, p: F.struct((a["n"] + F.least(long(3), p - a["last"])).alias("n"), p.alias("last")),
-        lambda a: a["n"],
+        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+        lambda a, p: F.struct((a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last")),
+        lambda a: a["n"].cast("long"),
     )
-    return step.withColumn("n_repeat_words", covered).drop("windows", "repeated", "high")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -83,15 +67,33 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (words inside a run of three words that occurs at least
-    twice).  A null text counts as empty: every statistic is 0.
+    twice).  A null text counts as empty: every statistic is 0.  A column that
+    already has the name of a statistic is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = free_name(docs, "lines")
-    with_lines = docs.withColumns(
-        {lines: text_lines(body), "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"), "words": split_words(body)}
-    ).drop(text)
-    with_lines = with_lines.withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")).drop(lines)
-    return _repeated_windows(with_lines)
+    others = [c for c in docs.columns if c.lower() not in {text.lower(), *STATISTICS}]
+    # The other columns wait in one struct, so that no step below can clash with their names.
+    # Each step is a column of its own, as the next one reads it once per element.
+    step = docs.select(
+        F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"),
+        text_lines(body).alias("lines"),
+        F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        split_words(body).alias("words"),
+    )
+    step = step.select(
+        "others",
+        "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        # Windows past the end hold a null and equal no other.
+        F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("hashes"),
+    )
+    windows = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    none = F.array().cast("array<struct<hash:bigint,at:int>>")
+    step = step.withColumn("windows", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), windows).otherwise(none))
+    step = step.withColumn("n_repeat_words", _words_in_repeats("windows"))
+    return step.select(*[F.col("others")[c].alias(c) for c in others], *STATISTICS)
 
 
 def base_failed(n_words: Column, n_repeat_words: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:
