@@ -1,9 +1,10 @@
 """Answer searches from a built release, as the portal shows them.
 
-Everything comes from the release's own tables: pages from its datasets, and
-what to show and how to render it from its catalog.  Pages are found first
-with sort and filter columns alone; only their rows are then fetched with the
-visible columns, so wide columns of other rows are never moved.
+Everything comes from the release's own tables: pages from its datasets, with
+the rows streamed into them since, and what to show and how to render it from
+its catalog.  Pages are found first with sort and filter columns alone; only
+their rows are then fetched with the visible columns, so wide columns of other
+rows are never moved.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from facetry.definitions import Definitions
 from facetry.functions.links import array_links, labelled_link_parts, link
 from facetry.plans.requests import answer_search_requests
+from facetry.streaming.phenotype_stream import read_streamed_dataset
 
 _CELLS = "request_id bigint, rank int, column_rank int, column_name string, texts array<string>, urls array<string>"
 
@@ -81,7 +83,7 @@ def serve_requests(spark: SparkSession, defs: Definitions, build: str, requests:
     """
     cells, refused = [], []
     for view_id, (source, columns) in visible_columns(spark, build).items():
-        rows, key = spark.read.parquet(f"{build}/{source}"), (row_keys or {}).get(source, "id")
+        rows, key = read_streamed_dataset(spark, f"{build}/{source}"), (row_keys or {}).get(source, "id")
         answers = answer_search_requests(spark, defs, requests, {view_id: rows}, key)
         refused.append(answers.refused)
         # Read twice below: to fetch rows, and to place them on their pages.
