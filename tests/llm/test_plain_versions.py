@@ -9,6 +9,7 @@ from math import exp
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from facetry.llm import chunk_dedup, line_rules, rule_ensemble, simhash, source_mix
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
@@ -117,3 +118,9 @@ def test_repeats_stand_in_the_named_document(spark):
         covered[r.doc_id] |= set(range(start, start + r.n_words))
     assert len(copied) > 20
     assert all(set(range(to + 20, to + 40)) <= covered[i] for i, to in copied)
+
+
+def test_documents_without_text_left_leave_the_corpus(spark):
+    text = prose(random.Random(36), 80)
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None), (4, " \n"), (5, "short")], "doc_id int, text string")
+    assert sorted(map(tuple, corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())) == [(1, text), (5, "short")]
