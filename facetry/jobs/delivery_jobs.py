@@ -14,7 +14,9 @@ from facetry.operators.derive import allowlist_semi_join
 from facetry.operators.facets import FacetSpec, rank_facets
 from facetry.plans.deliveries import combine_tests, dataset_diff
 from facetry.plans.facets import attach_view_filter_ids, facet_specs
+from facetry.plans.release import build_release
 from facetry.plans.transform import transform_dataset
+from facetry.plans.update import update_release as _update_release
 from facetry.sources.writers import write_parquet_zstd
 from facetry.streaming.corrected_dataset import CorrectedDataset, stream_corrections
 from facetry.streaming.phenotype_stream import read_arriving
@@ -68,6 +70,15 @@ def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff
 
 
+def update_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a release over the previous delivery and bring it up to date with the current one."""
+    defs, target = definitions(spark, folder), new_work_dir(spark, "release")
+    delivery = lambda **names: {dataset: table(spark, folder, name) for dataset, name in names.items()}
+    row_keys = {"phenotype": "submission_id"}
+    build_release(spark, defs, target, sources=delivery(phenotype="previous_phenotype", genotype="previous_genotype", genes="previous_genes"), row_keys=row_keys)
+    return _update_release(spark, defs, target, sources=delivery(phenotype="phenotype_submissions", genotype="genotype", genes="genes"), row_keys=row_keys)
+
+
 def combine_phenotype_genotype(spark: SparkSession, folder: str) -> DataFrame:
     """Write the combined dataset: published predictions beside the latest test of the same sample and antibiotic."""
     defs = definitions(spark, folder)
