@@ -3,8 +3,9 @@
 A dataset is read from its source (Parquet keeps its types, CSV is all
 text), gets its derived columns in the listed order, and, when it names an
 allowlist, keeps only rows whose key is on that list.  The result is one
-scan, one projection and at most one semi join; written, it is one pass
-with no shuffle unless the allowlist is too large to broadcast.
+scan, one projection and at most one semi join.  A dataset that views search
+by location is shuffled once when written, so that each file holds a range of
+locations; the others are written as they are read.
 """
 
 from __future__ import annotations
@@ -57,10 +58,7 @@ def transform_all(spark: SparkSession, defs: Definitions, sources: Mapping[str,
 
 
 def location_cluster_columns(defs: Definitions, name: str, columns: list[str]) -> list[str]:
-    """Region and start columns of location filters used on this dataset.
-
-    Writing rows sorted by them lets overlap predicates skip row groups.
-    """
+    """Region and start columns of location filters used on this dataset."""
     for view in defs.ordered_views():
         if view.source != name:
             continue
@@ -74,8 +72,15 @@ def location_cluster_columns(defs: Definitions, name: str, columns: list[str]) -
 def write_dataset(
     spark: SparkSession, defs: Definitions, name: str, df: DataFrame, path: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Write a transformed dataset as zstd Parquet and return it read back."""
-    write_parquet_zstd(df, path, mode=mode, cluster_by=location_cluster_columns(defs, name, df.columns))
+    """Write a transformed dataset as zstd Parquet and return it read back.
+
+    Rows with a location are laid out by region and start over all files and
+    within each, so a search by location skips the files and row groups of
+    other places.  A region that holds many rows spreads over many files;
+    ``spark.sql.shuffle.partitions`` bounds their number.
+    """
+    place = location_cluster_columns(defs, name, df.columns)
+    write_parquet_zstd(df.repartitionByRange(*place) if place else df, path, mode=mode, cluster_by=place)
     return spark.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from facetry.jobs.common import definitions, table
 from facetry.plans import release as release_plans
 from facetry.plans.open_release import open_release
 from facetry.plans.release import ReleaseError, build_release
+from facetry.plans.transform import write_dataset
 from facetry.plans.update import changed_rows, count_changes, update_release
 
 ROW_KEYS = {"phenotype": "submission_id"}
@@ -63,18 +64,34 @@ def test_updated_release_equals_a_complete_build(spark, small, scratch):
     assert bag(open_release(spark, target).tables["genes"]) == bag(expected.tables["genes"])
 
 
-def test_files_without_changes_stay(spark, small, scratch):
+@pytest.fixture()
+def many_files(spark):
+    """Keep Spark from joining the small files of these tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_files_hold_ranges_of_locations(spark, small, scratch, many_files):
+    genes = write_dataset(spark, definitions(spark, small), "genes", table(spark, small, "genes"), os.path.join(scratch, "genes"))
+    ends = [F.min(F.struct("region", "region_start")).alias("first"), F.max(F.struct("region", "region_start")).alias("last")]
+    files = sorted((tuple(r["first"]), tuple(r["last"])) for r in genes.groupBy("_metadata.file_path").agg(*ends).collect())
+    assert len(files) > 4 and all(before[1] < after[0] for before, after in zip(files, files[1:]))
+
+
+def test_files_without_changes_stay(spark, small, scratch, many_files):
     defs, target = definitions(spark, small), os.path.join(scratch, "release")
-    sources = previous(spark, small) | {"genes": table(spark, small, "genes").repartitionByRange(6, "id")}
+    sources = previous(spark, small)
     build_release(spark, defs, target, sources=sources, row_keys=ROW_KEYS)
     first = open_release(spark, target)
     last = sources["genes"].agg(F.max("id")).first()[0]
     changed = sources | {"genes": sources["genes"].withColumn("biotype", F.when(F.col("id") == last, "changed").otherwise(F.col("biotype")))}
     update_release(spark, defs, target, sources=changed, row_keys=ROW_KEYS)
     second = open_release(spark, target)
-    files = {n: [set(r.tables[n].where("_metadata.file_size > 0").select("_metadata.file_path").distinct().toPandas()["file_path"]) for r in (first, second)] for n in ("genes", "phenotype")}
+    paths = lambda df: {r[0] for r in df.select("_metadata.file_path").distinct().collect()}
+    files = {n: [paths(r.tables[n]) for r in (first, second)] for n in ("genes", "phenotype")}
     assert files["phenotype"][0] == files["phenotype"][1]
-    assert len(files["genes"][0]) == 6 and len(files["genes"][0] & files["genes"][1]) == 5
+    assert len(files["genes"][0]) > 4 and len(files["genes"][0] - files["genes"][1]) == 1
     assert second.tables["genes"].where("biotype = 'changed'").count() > 0
 
 
