@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 from facetry.definitions import Definitions
 from facetry.functions.links import array_links, labelled_link_parts, link
 from facetry.plans.requests import answer_search_requests
+from facetry.sources.writers import write_parquet_zstd
 from facetry.streaming.phenotype_stream import read_streamed_dataset
+from facetry.workspace import new_work_dir
 
 _CELLS = "request_id bigint, rank int, column_rank int, column_name string, texts array<string>, urls array<string>"
 
@@ -86,11 +88,13 @@ def serve_requests(spark: SparkSession, defs: Definitions, build: str, requests:
         rows, key = read_streamed_dataset(spark, f"{build}/{source}"), (row_keys or {}).get(source, "id")
         answers = answer_search_requests(spark, defs, requests, {view_id: rows}, key)
         refused.append(answers.refused)
-        # Read twice below: to fetch rows, and to place them on their pages.
-        pages = answers.pages.withColumnRenamed("id", "_of").checkpoint()
-        shown = rows.select(F.col(f"`{key}`").cast("string").alias("_key"), F.array(*[rendered_cell(c, rows.schema[c.name].dataType) for c in columns]).alias("_cells"))
-        fetched = shown.join(pages.select("_of").distinct(), F.col("_key") == F.col("_of"), "left_semi").dropDuplicates(["_key"])
-        placed = pages.join(fetched, F.col("_of") == F.col("_key")).select("request_id", "rank", F.explode("_cells").alias("c"))
+        # Written, as they are read twice below and their true size decides how rows are fetched.
+        pages = spark.read.parquet(write_parquet_zstd(answers.pages.withColumnRenamed("id", "_of"), f"{new_work_dir(spark, 'pages')}/{view_id}"))
+        stored = rows.select(F.col(f"`{key}`").cast("string").alias("_key"), *dict.fromkeys(f"`{c.name}`" for c in columns))
+        fetched = stored.join(pages.select("_of").distinct(), F.col("_key") == F.col("_of"), "left_semi").dropDuplicates(["_key"])
+        # Cells are rendered last, so only stored columns are moved.
+        shown = F.explode(F.array(*[rendered_cell(c, rows.schema[c.name].dataType) for c in columns])).alias("c")
+        placed = pages.join(fetched, F.col("_of") == F.col("_key")).select("request_id", "rank", shown)
         cells.append(placed.select("request_id", "rank", "c.*"))
     none = spark.createDataFrame([], _CELLS), spark.createDataFrame([], "request_id bigint, view_id string, reason string")
     return ServedPages(*(reduce(DataFrame.unionByName, parts, first) for parts, first in zip((cells, refused), none)))
