@@ -104,3 +104,21 @@ def test_describe_columns_reads_schemas_only(spark):
     df = spark.createDataFrame([], "a string, b array<bigint>, c timestamp_ntz, d int")
     rows = [tuple(r) for r in describe_columns(spark, {"t": df}).collect()]
     assert rows == [("t", 1, "a", "string"), ("t", 2, "b", "array<bigint>"), ("t", 3, "c", "timestamp_ntz"), ("t", 4, "d", "int")]
+
+
+def test_plain_csv_is_split_unless_fields_hold_newlines(spark, tmp_path):
+    # Made-up exports: the second has one field with a newline, far from the start.
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    lines = [f'{i},"a ""quoted"", text"' for i in range(5000)]
+    plain.write_text("\n".join(["id,text", *lines]) + "\n")
+    broken.write_text("\n".join(["id,text", *lines, '5000,"two\nlines"']) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split, whole = read_table(spark, str(plain)), read_table(spark, str(broken))
+        assert split.rdd.getNumPartitions() > 3
+        assert {tuple(r) for r in split.collect()} == {(str(i), 'a "quoted", text') for i in range(5000)}
+        assert split.count() == 5000 and whole.count() == 5001
+        assert whole.where("id = '5000'").first().text == "two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
