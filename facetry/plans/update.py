@@ -6,6 +6,8 @@ the comparison moves 16 bytes a row whatever its width.  Rows whose number of
 copies differs are the changes.  Files of the old build without any changed row
 stay where they are and become part of the new build; the others are written
 again without their changed rows, together with the changed rows of the delivery.
+If every file holds a change, the delivery is written as it is, so that no whole
+rows are shuffled to tell changed ones from others.
 
 The new build appears as a whole, like any other (see ``facetry.plans.release``).
 It reads files of earlier builds, so these builds must stay; replacing the
@@ -73,19 +75,25 @@ def count_changes(changes: DataFrame) -> tuple[int, int]:
 def update_dataset(spark: SparkSession, defs: Definitions, name: str, new: DataFrame, old_path: str, path: str, work: str) -> tuple[int, int]:
     """Store the rows of ``new`` at ``path``, keeping files of ``old_path`` that did not change; returns rows added and removed."""
     old = read_stored(spark, old_path)
+    if defs.dataset(name).filter:
+        # Read twice below; written first, so that an allowlist too long to broadcast shuffles the rows once.
+        new = spark.read.parquet(write_parquet_zstd(new, f"{work}/{name}-delivery"))
     # Written, so that its true size decides whether the joins below broadcast it.
     changes = spark.read.parquet(write_parquet_zstd(changed_rows(new, old), f"{work}/{name}"))
     parts = F.split("_metadata.file_path", "/")
     place = [F.element_at(parts, -3).alias("build"), F.element_at(parts, -1).alias("file")]
     touched = with_row_hash(old).select(*_HASH, *place).join(changes, _HASH, "left_semi").select("build", "file").distinct().collect()
-
-    rows = with_row_hash(new).join(changes.where("after > 0"), _HASH, "left_semi")
-    if touched and new.dtypes == old.dtypes:
-        left = with_row_hash(read_files(spark, old_path, touched, old.schema, own=False)).join(changes, _HASH, "left_anti")
-        rows = rows.unionByName(left)
-    write_dataset(spark, defs, name, rows.drop(*_HASH), path)
-    gone = spark.createDataFrame(touched, "build string, file string")
-    write_parquet_zstd(old.select(*place).distinct().join(gone, ["build", "file"], "left_anti").coalesce(1), path + KEPT)
+    kept = list(set(old.select(*place).distinct().collect()) - set(touched))
+
+    rows = new
+    if kept:
+        rows = with_row_hash(new).join(changes.where("after > 0"), _HASH, "left_semi")
+        if touched:
+            left = with_row_hash(read_files(spark, old_path, touched, old.schema, own=False)).join(changes, _HASH, "left_anti")
+            rows = rows.unionByName(left)
+        rows = rows.drop(*_HASH)
+    write_dataset(spark, defs, name, rows, path)
+    write_parquet_zstd(spark.createDataFrame(kept, "build string, file string").coalesce(1), path + KEPT)
     return count_changes(changes)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from facetry.jobs.common import definitions, table
 from facetry.plans import release as release_plans
+from facetry.plans import update as update_plans
 from facetry.plans.open_release import open_release
 from facetry.plans.release import ReleaseError, build_release
 from facetry.plans.transform import write_dataset
@@ -95,6 +96,23 @@ def test_files_without_changes_stay(spark, small, scratch, many_files):
     assert second.tables["genes"].where("biotype = 'changed'").count() > 0
 
 
+def test_a_delivery_that_changes_every_file_is_written_as_it_is(spark, small, scratch, monkeypatch):
+    defs, target = definitions(spark, small), os.path.join(scratch, "release")
+    sources = previous(spark, small)
+    build_release(spark, defs, target, sources=sources, row_keys=ROW_KEYS)
+    changed = {n: df.withColumn("species", F.concat("species", F.lit(" changed"))) for n, df in sources.items()}
+    plans = []
+
+    def write(spark, defs, name, df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_dataset(spark, defs, name, df, path)
+
+    monkeypatch.setattr(update_plans, "write_dataset", write)
+    report = {r.table_name: r for r in update_release(spark, defs, target, sources=changed, row_keys=ROW_KEYS).collect()}
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
+    assert report["genes"].rows_added == report["genes"].rows_removed == report["genes"].row_count == sources["genes"].count()
+
+
 def test_a_failed_update_leaves_the_old_release(spark, small, scratch, monkeypatch):
     defs, target = definitions(spark, small), os.path.join(scratch, "release")
     with pytest.raises(ReleaseError, match="no release"):
